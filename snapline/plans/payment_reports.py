@@ -47,7 +47,7 @@ daily AS (SELECT currency, CAST(created AS DATE) AS day, CAST(sum(amount) AS BIG
           FROM {_in_latest("charges")} c WHERE status = 'succeeded' AND amount IS NOT NULL GROUP BY ALL)
 SELECT a.currency, a.day, a.day_amount, CAST(sum(b.day_amount) AS BIGINT) AS rolling_7d_amount,
        CAST(sum(b.n) AS BIGINT) AS rolling_7d_charges
-FROM daily a JOIN daily b ON a.currency IS NOT DISTINCT FROM b.currency AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
+FROM daily a JOIN daily b ON a.currency IS NOT DISTINCT FROM b.currency AND (b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day OR (a.day IS NULL AND b.day IS NULL))
 GROUP BY a.currency, a.day, a.day_amount"""
 
 

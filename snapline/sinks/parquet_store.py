@@ -109,17 +109,29 @@ class ParquetWarehouse:
         return self.read_version(spark, spec, self.current_version(spec.name))
 
     def write_version(self, df: DataFrame, spec: TableSpec, run_id: str, base: Version | None) -> Version:
-        """Write ``df`` as the version after ``base``, bucketed by key; current once Spark commits it."""
+        """Write ``df`` as the version after ``base``, bucketed by key; current once Spark commits it.
+
+        Every attempt gets a fresh directory; if the write fails, the directory this attempt made
+        is removed again, and the previous version stays current either way.
+        """
         number = (base.number if base else 0) + 1
-        name = f"v{number:08d}-{run_id}-b{self.buckets:04d}"
-        (
-            df.select(*spec.columns)
-            .write.format("parquet")
-            .bucketBy(self.buckets, spec.key)
-            .sortBy(spec.key)
-            .option("path", self._path("tables", spec.name, name))
-            .saveAsTable(f"`{self._table_name(spec.name, name)}`")
-        )
+        name = f"v{number:08d}-{run_id}{new_run_id()[:6]}-b{self.buckets:04d}"
+        path = self._path("tables", spec.name, name)
+        try:
+            (
+                df.select(*spec.columns)
+                .write.format("parquet")
+                .bucketBy(self.buckets, spec.key)
+                .sortBy(spec.key)
+                .option("path", path)
+                .saveAsTable(f"`{self._table_name(spec.name, name)}`")
+            )
+        except Exception:
+            filesystem, base_path = self._fs()
+            leftover = f"{base_path}/tables/{spec.name}/{name}"
+            if filesystem.get_file_info(leftover).type == pafs.FileType.Directory:
+                filesystem.delete_dir(leftover)
+            raise
         return Version(number, name, self.buckets)
 
     def publish(

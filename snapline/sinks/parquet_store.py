@@ -150,6 +150,12 @@ class ParquetWarehouse:
                 return written
         raise RuntimeError(f"could not publish {spec.name}: concurrent publishes kept superseding this run")
 
+    def apply_batch(self, spark: SparkSession, spec: TableSpec, staged: DataFrame, run_id: str) -> Version:
+        """Publish ``upsert(target, staged)`` (the staged batch's keys must already be checked)."""
+        from snapline.operators.merge import upsert
+
+        return self.publish(spark, spec, lambda target: upsert(target, staged, spec.key), run_id)
+
     def initialise(self, df: DataFrame, spec: TableSpec, run_id: str | None = None) -> Version:
         """Write a first version of a target from existing rows (e.g. when adopting a warehouse)."""
         return self.write_version(df, spec, run_id or new_run_id(), self.current_version(spec.name))

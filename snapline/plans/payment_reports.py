@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.operators import identity, payments, sketches
+from snapline.operators import identity, payments, risk, sketches
 from snapline.plans import lake
 from snapline.plans.bucket_reports import BUCKET_CTES
 from snapline.session import checkpoint_dir, ship_package
@@ -209,4 +209,6 @@ def audit_sample_charges(spark: SparkSession, tables_dir: str, fraction: float =
 
 
 def delinquency_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Scores of held-out customers from a model trained on the other customers' labels."""
+    customers, charges = _latest(spark, tables_dir, "customers", "charges")
+    return risk.train_and_score(risk.customer_features(customers, charges))

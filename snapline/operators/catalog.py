@@ -51,8 +51,11 @@ def export_catalog_csv(columns: DataFrame, path: str) -> None:
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported catalog CSV back (multi-line comments included)."""
-    return (
+    """Read an exported catalog CSV back (multi-line comments included).
+
+    The export never writes NULL, so an empty field reads back as the empty string.
+    """
+    raw = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -62,6 +65,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema("`Table` string, `Column Name` string, `Column Type` string, `Comment` string")
         .csv(path)
     )
+    return raw.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
 
 
 def declared_columns(spark: SparkSession, tables: tuple[str, ...] = EXPORTED_TABLES) -> DataFrame:

@@ -101,19 +101,34 @@ def _read_footers(root: str):
     return run
 
 
-def file_footers(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
-    """One row per (file, column) of each Parquet footer, read in executor tasks.
+# Up to this many footers are read from the driver; larger tables read them in executor tasks.
+LOCAL_FOOTER_LIMIT = 64
 
-    ``files`` are paths relative to ``root``; zero-row files are included.
+
+def file_footers(spark: SparkSession, root: str, files: list[str], local_limit: int = LOCAL_FOOTER_LIMIT) -> DataFrame:
+    """One row per (file, column) of each Parquet footer.
+
+    ``files`` are paths relative to ``root``; zero-row files are included. Footers are a few
+    kilobytes each, so a handful are read directly; many are read in parallel executor tasks.
     """
     ship_package(spark)
     if not files:
         return spark.createDataFrame([], FOOTER_SCHEMA)
+    if len(files) <= local_limit:
+        return spark.createDataFrame([tuple(r.values()) for r in local_footers(root, files)], FOOTER_SCHEMA)
     frame = spark.createDataFrame([(f,) for f in files], "file string")
-    frame = frame.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism * 4)))
+    wanted = -(-len(files) // 256)
+    if wanted > spark.sparkContext.defaultParallelism:
+        frame = frame.repartition(wanted)
     return frame.mapInArrow(_read_footers(root), FOOTER_SCHEMA)
 
 
+def local_footers(root: str, files: list[str]) -> list[dict]:
+    """Footer rows of a few files, read directly (same rows as :func:`file_footers`)."""
+    batch = pa.RecordBatch.from_arrays([pa.array(files, pa.string())], names=["file"])
+    return pa.Table.from_batches(list(_read_footers(root)(iter([batch])))).to_pylist()
+
+
 def scan_snapshot_table(spark: SparkSession, root: str, folder: str, table: str, mode: str = LIVE_MODE) -> DataFrame:
     """All rows of one delivery's table, as exported (no projection). No file is an error."""
     files = table_files(root, folder, table, mode)
@@ -160,6 +175,33 @@ class ConformPlan:
     files: int
 
 
+def _plan(signatures: list[tuple[dict[str, str], list[str]]], spec: TableSpec) -> ConformPlan:
+    groups: list[tuple[dict[str, str], list[str]]] = []
+    missing: dict[str, list[str]] = {}
+    total = 0
+    for types, files in signatures:
+        files = sorted(files)
+        total += len(files)
+        absent = [c for c in spec.columns if c not in types]
+        for f in files if absent else []:
+            missing[f] = absent
+        groups.append((types, files))
+    return ConformPlan(groups, missing, total)
+
+
+def plan_conform_rows(rows: list[dict], spec: TableSpec) -> ConformPlan:
+    """:func:`plan_conform` over footer rows already on the driver."""
+    per_file: dict[str, dict[str, str]] = {}
+    for r in rows:
+        types = per_file.setdefault(r["file"], {})
+        if r["column_name"] in spec.columns:
+            types[r["column_name"]] = r["data_type"]
+    by_sig: dict[tuple, list[str]] = {}
+    for f, types in per_file.items():
+        by_sig.setdefault(tuple(sorted(types.items())), []).append(f)
+    return _plan([(dict(sig), files) for sig, files in by_sig.items()], spec)
+
+
 def plan_conform(footers: DataFrame, spec: TableSpec) -> ConformPlan:
     """Check that every file carries every declared column and group the files by their types.
 
@@ -174,19 +216,7 @@ def plan_conform(footers: DataFrame, spec: TableSpec) -> ConformPlan:
     all_files = footers.select("file").distinct()
     per_file = all_files.join(sigs, "file", "left")
     grouped = per_file.groupBy("sig").agg(F.collect_list("file").alias("files")).collect()
-    groups: list[tuple[dict[str, str], list[str]]] = []
-    missing: dict[str, list[str]] = {}
-    total = 0
-    for row in grouped:
-        types = {e["column_name"]: e["data_type"] for e in (row["sig"] or [])}
-        files = sorted(row["files"])
-        total += len(files)
-        absent = [c for c in declared if c not in types]
-        if absent:
-            for f in files:
-                missing[f] = absent
-        groups.append((types, files))
-    return ConformPlan(groups, missing, total)
+    return _plan([({e["column_name"]: e["data_type"] for e in (row["sig"] or [])}, row["files"]) for row in grouped], spec)
 
 
 def read_conformed(
@@ -198,7 +228,10 @@ def read_conformed(
     if not files:
         raise SnapshotTableError(f"no Parquet file in {base}")
     rel = [f"{folder}/{mode}/{table}/{f}" for f in files]
-    plan = plan_conform(file_footers(spark, root, rel), spec)
+    if len(rel) <= LOCAL_FOOTER_LIMIT:
+        plan = plan_conform_rows(local_footers(root, rel), spec)
+    else:
+        plan = plan_conform(file_footers(spark, root, rel), spec)
     if plan.missing:
         first = sorted(plan.missing)[0]
         raise SnapshotTableError(

@@ -52,3 +52,25 @@ SELECT database_name, table_name, column_name,
        declared_type, catalog_type
 FROM j
 WHERE catalog_type IS NULL OR declared_type IS NULL OR lower(trim(catalog_type)) <> lower(trim(declared_type))"""
+
+
+def export_catalog_csv(
+    spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE, out_dir: str | None = None
+) -> DataFrame:
+    """Export one database's column list as CSV (Table, Column Name, Column Type, Comment), read back.
+
+    ``out_dir`` defaults to a new folder in the session's checkpoint folder.
+    """
+    import uuid
+
+    from snapline.session import checkpoint_dir
+    from snapline.sources.storage import spark_path
+
+    out_dir = out_dir or spark_path(checkpoint_dir(spark), f"catalog-csv-{uuid.uuid4().hex[:10]}")
+    catalog.export_catalog_csv(catalog_columns(spark, tables_dir, database), out_dir)
+    return catalog.read_catalog_csv(spark, out_dir)
+
+
+EXPORT_CATALOG_CSV_SQL = f"""
+WITH c AS ({CATALOG_COLUMNS_SQL})
+SELECT table_name AS "Table", column_name AS "Column Name", column_type AS "Column Type", comment AS "Comment" FROM c"""

@@ -20,7 +20,7 @@ def describe_session_catalog(spark: SparkSession, database: str) -> DataFrame:
     """Describe every table of a session-catalog database (metadata calls on the driver)."""
     rows = []
     for t in spark.catalog.listTables(dbName=database):
-        cols = spark.catalog.listColumns(t.name, dbName=database)
+        cols = spark.catalog.listColumns(f"`{database}`.`{t.name}`")
         data = [(c.name, c.dataType, c.description) for c in cols if not c.isPartition]
         parts = [(c.name, c.dataType, c.description) for c in cols if c.isPartition]
         rows.append((database, t.name, data, parts))

@@ -112,3 +112,30 @@ def test_spec_drift_finds_missing_extra_and_retyped(spark):
         ("db", "prices", "nickname", "extra_in_catalog", None, "string"),
         ("db", "prices", "product_id", "type_mismatch", "string", "bigint"),
     ]
+
+
+def test_create_warehouse_tables(spark, workdir):
+    from snapline.sinks.ddl import create_warehouse_tables
+
+    names = create_warehouse_tables(spark, "finance_test", os.path.join(workdir, "finance"))
+    assert names == sorted(
+        ["charges", "customers", "invoice_line_items", "prices", "products", "loaded_snapshots",
+         "staging_charges", "staging_customers", "staging_invoice_line_items", "staging_prices", "staging_products"]
+    )
+    cols = spark.catalog.listColumns("finance_test.customers")
+    assert len(cols) == 46 and [c.dataType for c in cols if c.name in ("deleted", "delinquent")] == ["boolean", "boolean"]
+
+
+def test_describe_session_catalog_leaves_partition_columns_out(spark, workdir):
+    from snapline.sources.catalog import describe_session_catalog
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS cat_test")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS cat_test.t (a STRING COMMENT 'the a', b BIGINT, dt STRING) USING parquet "
+        f"PARTITIONED BY (dt) LOCATION '{os.path.join(workdir, 't')}'"
+    )
+    row = describe_session_catalog(spark, "cat_test").collect()[0]
+    assert [(c["name"], c["type"], c["comment"]) for c in row["columns"]] == [("a", "string", "the a"), ("b", "bigint", None)]
+    assert [c["name"] for c in row["partition_keys"]] == ["dt"]
+    cols = catalog.catalog_columns(describe_session_catalog(spark, "cat_test"))
+    assert [tuple(r) for r in cols.collect()] == [("t", 1, "a", "string", "the a"), ("t", 2, "b", "bigint", "")]

@@ -165,13 +165,32 @@ class ParquetWarehouse:
         return self._path("staging", table, run_id)
 
     def stage(self, spark: SparkSession, batch: DataFrame, spec: TableSpec, run_id: str) -> DataFrame:
-        """Write a batch to this run's own (new, hence empty) staging directory and read it back."""
+        """Write a batch to this run's own (new, hence empty) staging folder and read it back.
+
+        The batch is hash-partitioned by key into the target's bucket count and stored as a
+        bucketed table: this is the batch's only shuffle, since the key check and the upsert join
+        then read both sides already partitioned by key.
+        """
         path = self.staging_path(spec.name, run_id)
-        batch.select(*spec.columns).write.mode("errorifexists").parquet(path)
-        return spark.read.schema(spec.schema).parquet(path)
+        name = self._table_name(spec.name, f"staging-{run_id}")
+        (
+            batch.select(*spec.columns)
+            .repartition(self.buckets, spec.key)
+            .write.format("parquet")
+            .bucketBy(self.buckets, spec.key)
+            .sortBy(spec.key)
+            .option("path", path)
+            .saveAsTable(f"`{name}`")
+        )
+        return spark.table(f"`{name}`")
 
     def clear_staging(self, table: str, run_id: str) -> None:
-        """Remove the staging directory this run created."""
+        """Remove the staging folder (and its catalog entry) this run created."""
+        from pyspark.sql import SparkSession as _Session
+
+        active = _Session.getActiveSession()
+        if active is not None:
+            active.sql(f"DROP TABLE IF EXISTS `{self._table_name(table, f'staging-{run_id}')}`")
         filesystem, base = self._fs()
         path = f"{base}/staging/{table}/{run_id}"
         if filesystem.get_file_info(path).type == pafs.FileType.Directory:

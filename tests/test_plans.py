@@ -56,3 +56,18 @@ def test_top_customers_limits_each_group_before_the_shuffle(spark, sf001, capsys
 def test_skewed_customer_is_partially_aggregated(spark, sf001, capsys):
     text = plan_of(payments.customer_summary(lake.delivery(spark, sf001, "charges")), capsys)
     assert "partial_count" in text
+
+
+def test_staged_batch_needs_no_shuffle_for_key_check_or_upsert(spark, workdir, capsys):
+    spec = spec_for("prices")
+    store = ParquetWarehouse(os.path.join(workdir, "wh"), buckets=4)
+    store.initialise(spark.createDataFrame([(f"price_{i}", "prod_1") for i in range(100)], spec.schema), spec)
+    staged = store.stage(spark, spark.createDataFrame([(f"price_{i}", "prod_2") for i in range(50, 150)], spec.schema), spec, "run1")
+    merged = upsert(store.read(spark, spec), staged)
+    assert plan_of(merged, capsys).split("\n\n")[0].count("Exchange") == 0
+    check = staged.groupBy("id").count()
+    assert plan_of(check, capsys).split("\n\n")[0].count("Exchange") == 0
+    store.apply_batch(spark, spec, staged, "run1")
+    store.clear_staging("prices", "run1")
+    assert sorted(r["id"] for r in store.read(spark, spec).collect()) == sorted(f"price_{i}" for i in range(150))
+    assert not os.path.exists(store.staging_path("prices", "run1"))

@@ -1,7 +1,7 @@
 """Reports over delivered batches and warehouse targets: projections, key checks, upserts, history.
 
 Each report takes ``(spark, tables_dir)`` (see :mod:`snapline.plans.lake`). "The latest delivery"
-is the newest complete folder of the listing. Reference SQL (DuckDB dialect) states each result.
+is the newest complete folder of the listing. SQL beside each report (DuckDB dialect) states its result.
 """
 
 from __future__ import annotations

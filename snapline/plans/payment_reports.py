@@ -1,6 +1,6 @@
 """Payment and customer reports over the latest complete delivery (see :mod:`snapline.plans.lake`).
 
-Reference SQL (DuckDB dialect) states the results that can be stated exactly; the approximate
+SQL beside each report (DuckDB dialect) states the results that can be stated exactly; the approximate
 reports are checked against exact counts by tolerance instead.
 """
 

@@ -26,9 +26,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def latest_batch(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """The latest delivery of a table projected onto its declared columns and types."""
-    return conform_frame(lake.delivery(spark, tables_dir, table), spec_for(table))
+def latest_batch(spark: SparkSession, tables_dir: str, table: str, snapshot: str | None = None) -> DataFrame:
+    """The latest delivery (or ``snapshot``) of a table projected onto its declared columns and types."""
+    return conform_frame(lake.delivery(spark, tables_dir, table, snapshot), spec_for(table))
 
 
 def project_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,11 +102,11 @@ SELECT snapshot, id, invoice_id, price_id, CASE WHEN id IS NULL THEN 'null_id' E
 FROM counted WHERE id IS NULL OR n > 1"""
 
 
-def upsert_latest(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def upsert_latest(spark: SparkSession, tables_dir: str, table: str, snapshot: str | None = None) -> DataFrame:
     """The warehouse target after applying the latest batch (unchanged if its keys are bad)."""
     spec = spec_for(table)
     target = lake.read(spark, tables_dir, f"wh_{table}").select(*spec.columns)
-    batch = latest_batch(spark, tables_dir, table)
+    batch = latest_batch(spark, tables_dir, table, snapshot)
     if not keys.check_keys(batch, spec.key).ok:
         return target
     return merge.upsert(target, batch, spec.key)
@@ -151,10 +151,11 @@ UPSERT_PRODUCTS_SQL = _upsert_sql("products")
 def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loaded table: ids the latest batch inserts, updates, leaves unchanged, and target ids kept."""
     frames = []
+    latest = lake.latest_delivery(spark, tables_dir)
     for t in LOADED_TABLES:
         spec = spec_for(t)
         target = lake.read(spark, tables_dir, f"wh_{t}").select(*spec.columns)
-        summary = merge.change_summary(target, latest_batch(spark, tables_dir, t), spec.columns, spec.key)
+        summary = merge.change_summary(target, latest_batch(spark, tables_dir, t, latest), spec.columns, spec.key)
         frames.append(summary.select(F.lit(t).alias("table_name"), "*"))
     return _union(frames)
 

@@ -243,3 +243,15 @@ def test_dry_run_writes_nothing(spark, bucket, store):
     plan = {r["item"]: (r["rows"], r["violations"]) for r in sync.dry_run_plan(spark, bucket, store, options()).collect()}
     assert plan["charges"] == (3, 2) and plan["purge"] == (5, 0)
     assert keys_under(bucket) == before and not os.path.exists(store.root)
+
+
+def test_command_line_sync_then_noop(spark, bucket, workdir, capsys):
+    from snapline.__main__ import main
+
+    delivery(bucket, "2024013006", basic_tables())
+    args = ["sync", "--bucket", bucket, "--warehouse", os.path.join(workdir, "cli-wh"), "--today", "2024-01-30",
+            "--now", "2024-01-30T12:00:00"]
+    assert main(args, spark) == 0
+    assert "status=success folder=2024013006" in capsys.readouterr().out
+    assert main(args, spark) == 0
+    assert "status=already_processed" in capsys.readouterr().out

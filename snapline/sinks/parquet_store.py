@@ -78,18 +78,24 @@ class ParquetWarehouse:
         return f"snapline_{table}_{digest}"
 
     # -- versions -----------------------------------------------------------------------------
-    def versions(self, table: str) -> list[Version]:
-        """Committed versions of a table, oldest first (a version counts once ``_SUCCESS`` exists)."""
+    def _candidates(self, table: str) -> list[Version]:
         out = []
         for e in self._children("tables", table):
             m = _VERSION.match(e.base_name)
-            if e.type == pafs.FileType.Directory and m and self._exists("tables", table, e.base_name, "_SUCCESS"):
+            if e.type == pafs.FileType.Directory and m:
                 out.append(Version(int(m.group(1)), e.base_name, int(m.group(3))))
         return sorted(out, key=lambda v: (v.number, v.name))
 
+    def versions(self, table: str) -> list[Version]:
+        """Committed versions of a table, oldest first (a version counts once ``_SUCCESS`` exists)."""
+        return [v for v in self._candidates(table) if self._exists("tables", table, v.name, "_SUCCESS")]
+
     def current_version(self, table: str) -> Version | None:
-        v = self.versions(table)
-        return v[-1] if v else None
+        """The greatest committed version; only the newest directories are probed for ``_SUCCESS``."""
+        for v in reversed(self._candidates(table)):
+            if self._exists("tables", table, v.name, "_SUCCESS"):
+                return v
+        return None
 
     def read_version(self, spark: SparkSession, spec: TableSpec, version: Version | None) -> DataFrame:
         """One version of a target as a bucketed table (registered in the session catalog on demand)."""

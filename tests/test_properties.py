@@ -28,3 +28,35 @@ def test_upsert_laws(spark, target, batch, parts):
     twice = sorted(tuple(r) for r in upsert(upsert(t, b), b).collect())
     assert twice == once  # idempotent
     assert sorted(tuple(r) for r in upsert_by_union(t, b).collect()) == once
+
+
+folder_names = st.sampled_from(
+    ["2024012906", "2024013006", "2024013018", "20240130", "20240130180", "202401301x", "２０２４０１３００６",
+     "2024013006 ", "archive_01", "tmp", "9999999999"]
+)
+leaf_names = st.sampled_from(["coreapi_SUCCESS", "_hidden", ".dot", "part-0.parquet", "x"])
+keys = st.lists(
+    st.tuples(folder_names, st.sampled_from(["", "livemode/", "testmode/", "livemode/charges/", "_temporary/"]), leaf_names),
+    min_size=1,
+    max_size=12,
+    unique=True,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(objects=keys)
+def test_purge_removes_exactly_the_expired_folders(spark, objects):
+    import datetime as dt
+    import re
+    import tempfile
+
+    from snapline.plans.retention import purge_snapshots
+    from trees import keys_under, write
+
+    root = tempfile.mkdtemp(prefix="run-")
+    made = sorted({f"{f}/{mid}{leaf}" for f, mid, leaf in objects})
+    for k in made:
+        write(root, k)
+    purge_snapshots(spark, root, dt.date(2024, 1, 30), scratch_root=root)
+    expired = [k for k in made if re.fullmatch(r"[0-9]{10}", k.split("/")[0], re.ASCII) and not k.startswith("20240130")]
+    assert keys_under(root) == sorted(set(made) - set(expired) | {k for k in keys_under(root) if k.startswith("_checkpoints/")})

@@ -199,7 +199,7 @@ def replay_snapshot_history(spark: SparkSession, tables_dir: str, table: str = "
     """
     spec = spec_for(table)
     rows = lake.read(spark, tables_dir, f"snap_{table}")
-    complete = snaps.complete_snapshots(lake.listing(spark, tables_dir)).select(F.col("folder").alias("snapshot"))
+    complete = lake.complete_deliveries(spark, tables_dir).select(F.col("folder").alias("snapshot"))
     valid = history.batches_with_clean_keys(rows.join(complete, "snapshot", "left_semi"), spec.key)
     return history.replay_latest_values(rows.select("snapshot", *spec.columns), valid, spec.columns, spec.key)
 
@@ -215,7 +215,7 @@ SELECT id, invoice_id, price_id FROM ranked WHERE r = 1"""
 def charge_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per version of each charge across the complete deliveries, with validity intervals."""
     spec = spec_for("charges")
-    complete = history.delivery_sequence(snaps.complete_snapshots(lake.listing(spark, tables_dir)))
+    complete = lake.complete_deliveries(spark, tables_dir)
     deliveries = complete.select("seq", "folder", snapshot_hour("folder").alias("delivered_at"))
     rows = lake.read(spark, tables_dir, "snap_charges").join(
         deliveries.select(F.col("folder").alias("snapshot"), "seq"), "snapshot"
@@ -278,7 +278,7 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vanished_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids present in one complete delivery and absent from the next, for the five exported tables."""
-    pairs = history.consecutive_pairs(history.delivery_sequence(snaps.complete_snapshots(lake.listing(spark, tables_dir))))
+    pairs = history.consecutive_pairs(lake.complete_deliveries(spark, tables_dir))
     frames = [
         history.vanished_ids(lake.read(spark, tables_dir, f"snap_{t}"), pairs).select(
             F.lit(t).alias("table_name"), "id", "last_seen", "missing_from"
@@ -302,7 +302,7 @@ WHERE e.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM snap_{t} l WHERE l.snapshot
 
 def charge_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How charge statuses move between consecutive complete deliveries."""
-    pairs = history.consecutive_pairs(history.delivery_sequence(snaps.complete_snapshots(lake.listing(spark, tables_dir))))
+    pairs = history.consecutive_pairs(lake.complete_deliveries(spark, tables_dir))
     return history.status_transitions(lake.read(spark, tables_dir, "snap_charges"), pairs)
 
 

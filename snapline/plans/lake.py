@@ -43,11 +43,14 @@ def latest_delivery(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def complete_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(folder, seq)``: complete deliveries in name order with a dense sequence number."""
-    complete = snaps.complete_snapshots(listing(spark, tables_dir))
-    from pyspark.sql import Window
+    """``(folder, seq)``: complete deliveries in name order with a dense sequence number.
 
-    return complete.withColumn("seq", F.row_number().over(Window.orderBy("folder")))
+    The list has one row per delivery (about two a day), so it is computed once and handed to the
+    reports as a small local relation whose exact size the planner knows, instead of re-deriving
+    it from the listing inside every join.
+    """
+    folders = [r["folder"] for r in snaps.complete_snapshots(listing(spark, tables_dir)).collect()]
+    return spark.createDataFrame([(f, i + 1) for i, f in enumerate(folders)], "folder string, seq int")
 
 
 def delivery(spark: SparkSession, tables_dir: str, table: str, snapshot: str | None = None) -> DataFrame:

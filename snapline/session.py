@@ -60,7 +60,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     package_dir = package_dir or os.path.dirname(os.path.abspath(snapline.__file__))
     sc = spark.sparkContext
-    token = (id(sc._jsc), package_dir)
+    token = (sc.applicationId, package_dir)
     if token in _SHIPPED:
         return
     name = os.path.basename(package_dir.rstrip("/"))

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from snapline.plans import lake, payment_reports
+from snapline.plans import batch_reports, lake, payment_reports
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +127,17 @@ def test_delinquency_scores_rank_held_out_customers(spark, sf001):
     assert len(pos) >= 30 and len(neg) >= 30
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert wins / (len(pos) * len(neg)) >= 0.68
+
+
+def test_column_null_profile_matches_pandas(spark, sf001):
+    from snapline.specs import EXPORTED_TABLES
+
+    got = {(r["table_name"], r["column_name"]): (r["null_count"], r["row_count"])
+           for r in batch_reports.column_null_profile(spark, sf001).collect()}
+    latest = lake.latest_delivery(spark, sf001)
+    expected = {}
+    for t in EXPORTED_TABLES:
+        frame = duckdb.sql(f"SELECT * FROM '{sf001}/snap_{t}.parquet' WHERE snapshot = '{latest}'").df()
+        for c in list(frame.columns)[2:]:
+            expected[(t, c)] = (int(frame[c].isna().sum()), len(frame))
+    assert got == expected

@@ -36,26 +36,33 @@ def identity_edges(customers: DataFrame) -> DataFrame:
     return emails.unionByName(phones).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
     """``(node, component)`` with component = least node of its connected group.
 
     Min-label propagation on the bipartite node–key graph: each round a key takes the least label
-    of its nodes and each node the least label of its keys, until no label changes (rounds grow
-    with the graph's diameter, not its size). Every round is two aggregations, which partial
-    aggregation keeps cheap even for a key shared by a third of the nodes, and is checkpointed so
-    the lineage stays one round long and a lost executor recomputes one round only.
+    of its nodes and each node the least label of its keys. Each round then also jumps pointers, so
+    a node takes the label of its label, as path compression does in union-find. Labels are always
+    nodes of the same group, so this stays exact, and a long chain collapses in about log2(length)
+    rounds instead of one round per link. Every round is a few aggregations and joins. Partial
+    aggregation keeps a key shared by a third of the nodes cheap, and AQE splits its skewed join.
+    Each round is checkpointed, so the lineage stays one round long and a lost executor recomputes
+    one round only.
     """
     edges = edges.select("node", "key").checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_iterations):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
+        spread = labels.join(proposed, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("proposed", "label")).alias("spread")
+        )
+        hop = spread.select(F.col("node").alias("_via"), F.col("spread").alias("_hop"))
+        jumped = spread.join(hop, spread["spread"] == hop["_via"], "left").select(
             "node",
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("_moved"),
+            F.least("spread", F.coalesce("_hop", "spread")).alias("label"),
+            (F.least("spread", F.coalesce("_hop", "spread")) < F.col("label")).alias("_moved"),
         )
-        updated = updated.checkpoint(eager=True)
+        updated = jumped.checkpoint(eager=True)
         if not updated.where("_moved").limit(1).collect():
             return updated.select("node", F.col("label").alias("component"))
         labels = updated.select("node", "label")

@@ -141,3 +141,15 @@ def test_column_null_profile_matches_pandas(spark, sf001):
         for c in list(frame.columns)[2:]:
             expected[(t, c)] = (int(frame[c].isna().sum()), len(frame))
     assert got == expected
+
+
+def test_long_chain_of_accounts_converges_in_few_rounds(spark):
+    from snapline.operators.identity import connected_components
+
+    # Made-up accounts: each shares one key with the next, a chain 256 links long, plus a pair.
+    edges = [(f"cus_{i:04d}", f"k{i}") for i in range(256)] + [(f"cus_{i + 1:04d}", f"k{i}") for i in range(255)]
+    edges += [("cus_x1", "kx"), ("cus_x2", "kx")]
+    df = spark.createDataFrame(edges, "node string, key string")
+    comps = {r["node"]: r["component"] for r in connected_components(spark, df, max_iterations=14).collect()}
+    assert {c for n, c in comps.items() if n.startswith("cus_0")} == {"cus_0000"}
+    assert comps["cus_x2"] == "cus_x1" and len(comps) == 258

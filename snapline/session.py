@@ -76,3 +76,27 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(target)
     _SHIPPED.add(token)
+
+
+class start_with_state_partitions:
+    """Context for starting a streaming query with its own number of state partitions.
+
+    A stateful query fixes its state partitioning from ``spark.sql.shuffle.partitions`` when it
+    first starts (the value is kept in its checkpoint), so small state — one entry per delivery or
+    per hour — need not be spread over a batch-sized partition count. The session setting is
+    restored as soon as the query has started.
+    """
+
+    def __init__(self, spark: SparkSession, partitions: int | None):
+        self.spark, self.partitions, self.saved = spark, partitions, None
+
+    def __enter__(self):
+        if self.partitions is not None:
+            self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        return self
+
+    def __exit__(self, *exc):
+        if self.saved is not None:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False

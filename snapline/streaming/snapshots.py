@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapline.functions.keys import LIVE_MODE, MARKER_NAME, marker_key, snapshot_folder
 from snapline.plans import sync
+from snapline.session import start_with_state_partitions
 from snapline.sinks.parquet_store import ParquetWarehouse, new_run_id
 
 
@@ -26,7 +27,11 @@ def completion_markers(objects: DataFrame, mode: str = LIVE_MODE, marker: str =
 
 
 def start_complete_snapshots(
-    objects: DataFrame, sink_path: str, checkpoint_location: str, available_now: bool = True
+    objects: DataFrame,
+    sink_path: str,
+    checkpoint_location: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write completed folders to a Parquet sink (exactly once with the checkpoint)."""
     writer = (
@@ -38,7 +43,8 @@ def start_complete_snapshots(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with start_with_state_partitions(objects.sparkSession, state_partitions):
+        return writer.start()
 
 
 def _sync_batch(bucket: str, store: ParquetWarehouse, options: sync.SyncOptions):
@@ -63,6 +69,7 @@ def start_sync_each_snapshot(
     checkpoint_location: str,
     options: sync.SyncOptions | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Load every completed folder not yet in the ledger as its marker arrives; no purge.
 
@@ -77,7 +84,8 @@ def start_sync_each_snapshot(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with start_with_state_partitions(objects.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_object_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapline.operators.merge import upsert
+from snapline.session import start_with_state_partitions
 from snapline.sinks.parquet_store import ParquetWarehouse, new_run_id
 from snapline.specs import TableSpec
 
@@ -59,7 +60,11 @@ def _merge_windows(store: ParquetWarehouse):
 
 
 def start_hourly_volume(
-    charges: DataFrame, store: ParquetWarehouse, checkpoint_location: str, available_now: bool = True
+    charges: DataFrame,
+    store: ParquetWarehouse,
+    checkpoint_location: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain the hourly table in ``store``: each micro-batch upserts the windows it updated."""
     writer = (
@@ -70,4 +75,5 @@ def start_hourly_volume(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with start_with_state_partitions(charges.sparkSession, state_partitions):
+        return writer.start()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from snapline.functions.keys import snapshot_hour
 from snapline.operators import history, keys, merge, profile
-from snapline.operators import snapshots as snaps
 from snapline.plans import lake
 from snapline.plans.bucket_reports import BUCKET_CTES
 from snapline.session import checkpoint_dir

@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from snapline.plans import batch_reports, lake, payment_reports
 

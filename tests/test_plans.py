@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from snapline.operators import payments
 from snapline.operators.merge import upsert

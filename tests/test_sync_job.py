@@ -7,7 +7,6 @@ import os
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from snapline.plans import sync
 from snapline.sinks.parquet_store import ParquetWarehouse

@@ -32,7 +32,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     for name in ("sync", "backfill", "plan"):
         p = sub.add_parser(name)
         p.add_argument("--bucket", required=True, help="root URI of the export bucket")
-        p.add_argument("--warehouse", required=True, help="root URI of the Parquet warehouse")
+        target = p.add_mutually_exclusive_group(required=True)
+        target.add_argument("--warehouse", help="root URI of the Parquet warehouse")
+        target.add_argument("--jdbc-url", help="JDBC URL of a relational warehouse (targets, staging, ledger)")
+        p.add_argument("--jdbc-schema", default="finance", help="schema holding the tables in the database")
+        p.add_argument("--dialect", default="postgresql", choices=["postgresql", "derby"])
+        p.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
+                       help="connection property, e.g. user=loader (repeatable)")
         p.add_argument("--buckets", type=int, default=8, help="hash buckets per target table")
         p.add_argument("--today", help="retention day, YYYY-MM-DD (default: UTC today)")
         p.add_argument("--now", help="load time recorded in the ledger (default: UTC now)")
@@ -58,7 +64,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from snapline.plans import sync
     from snapline.sinks.parquet_store import ParquetWarehouse
 
-    store = ParquetWarehouse(args.warehouse, buckets=args.buckets)
+    if args.warehouse:
+        store = ParquetWarehouse(args.warehouse, buckets=args.buckets)
+    else:
+        from snapline.sinks.jdbc_store import JdbcWarehouse
+
+        props = dict(kv.split("=", 1) for kv in args.jdbc_property)
+        store = JdbcWarehouse(args.jdbc_url, schema=args.jdbc_schema, dialect=args.dialect, properties=props)
     options = _options(args)
     if args.command == "plan":
         sync.dry_run_plan(spark, args.bucket, store, options).show(truncate=False)

@@ -95,3 +95,17 @@ def test_sync_into_derby(spark, workdir):
     assert store.read_table(spark, "staging_products").count() == 0
     assert [r["folder_name"] for r in store.read_ledger(spark).collect()] == ["2024013006"]
     assert sync.sync_latest_snapshot(spark, bucket, store, options).status == "already_processed"
+
+
+def test_command_line_into_derby(spark, workdir, capsys):
+    from snapline.__main__ import main
+
+    bucket = os.path.join(workdir, "bucket")
+    delivery(bucket, "2024013006", basic_tables())
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex[:8]};create=true"
+    JdbcWarehouse(url).create_tables(spark, list(TABLE_SPECS.values()))
+    args = ["sync", "--bucket", bucket, "--jdbc-url", url, "--dialect", "derby", "--today", "2024-01-30",
+            "--now", "2024-01-30T12:00:00"]
+    assert main(args, spark) == 0
+    assert "status=success" in capsys.readouterr().out
+    assert JdbcWarehouse(url).read(spark, spec_for("charges")).count() == 2

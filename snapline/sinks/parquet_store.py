@@ -217,6 +217,13 @@ class ParquetWarehouse:
         raw = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path())
         return raw.groupBy("folder_name").agg(F.min("loaded_at").alias("loaded_at"))
 
+    def has_folder(self, spark: SparkSession, folder: str) -> bool:
+        """Whether the ledger holds ``folder``: a filter pushed into the ledger scan, no aggregation."""
+        if not self._children("ledger"):
+            return False
+        raw = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path())
+        return bool(raw.where(F.col("folder_name") == F.lit(folder)).limit(1).collect())
+
     def append_ledger(self, rows: DataFrame) -> None:
         rows.select("folder_name", F.col("loaded_at").cast("timestamp_ntz")).write.mode("append").parquet(
             self.ledger_path()

@@ -60,3 +60,36 @@ def test_purge_removes_exactly_the_expired_folders(spark, objects):
     purge_snapshots(spark, root, dt.date(2024, 1, 30), scratch_root=root)
     expired = [k for k in made if re.fullmatch(r"[0-9]{10}", k.split("/")[0], re.ASCII) and not k.startswith("20240130")]
     assert keys_under(root) == sorted(set(made) - set(expired) | {k for k in keys_under(root) if k.startswith("_checkpoints/")})
+
+
+batch_rows = st.lists(
+    st.tuples(st.sampled_from(["s1", "s2"]), st.one_of(st.none(), st.sampled_from(["a", "b", "A", "c "])), st.sampled_from(["x", "y"])),
+    max_size=14,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows=batch_rows, parts=st.integers(min_value=1, max_value=4))
+def test_key_checks_and_quarantine_match_brute_force(spark, rows, parts):
+    from collections import Counter
+
+    from snapline.operators.keys import check_keys, key_violations, split_bad_keys
+
+    df = spark.createDataFrame(rows, "snapshot string, id string, v string").repartition(parts)
+    counts = Counter((s, i) for s, i, _ in rows)
+    expected = [(s, i, n) for (s, i), n in counts.items() if i is None or n > 1]
+    got = sorted((tuple(r) for r in key_violations(df, "id", by=("snapshot",)).collect()), key=repr)
+    assert got == sorted(expected, key=repr)
+
+    clean, bad = split_bad_keys(df, "id", by=("snapshot",))
+    bad_rows = Counter((r["snapshot"], r["id"], r["v"], r["reason"]) for r in bad.collect())
+    want_bad = Counter(
+        (s, i, v, "null_id" if i is None else "repeated_id") for s, i, v in rows if i is None or counts[(s, i)] > 1
+    )
+    assert bad_rows == want_bad
+    assert Counter(tuple(r) for r in clean.collect()) == Counter(r for r in rows if r[1] is not None and counts[(r[0], r[1])] == 1)
+
+    whole = Counter(i for _, i, _ in rows)
+    check = check_keys(df.select("id"))
+    assert check.rows == len(rows)
+    assert check.violating_rows == sum(n for i, n in whole.items() if i is None or n > 1)

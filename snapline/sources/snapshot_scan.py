@@ -154,16 +154,20 @@ def _exact_cast(column: str, source_type: str, target: T.DataType) -> Column:
         ).cast("bigint")
     if isinstance(target, T.LongType) and source_type == "string":
         # Only plain decimal integer text converts ('2.6', '1e3' and 'abc' fail).
-        ok = c.isNull() | F.trim(c).rlike(r"^[+-]?[0-9]+$")
-        return F.when(ok, F.trim(c).cast("bigint")).otherwise(
+        converted = F.trim(c).try_cast("bigint")
+        ok = c.isNull() | (F.trim(c).rlike(r"^[+-]?[0-9]+$") & converted.isNotNull())
+        return F.when(ok, converted).otherwise(
             F.raise_error(F.concat(F.lit(f"value of {column} is not an integer: "), c))
         ).cast("bigint")
     if isinstance(target, T.BooleanType) and source_type in _INTEGRAL:
         return F.when(c.isNull() | c.isin(0, 1), c == 1).otherwise(
             F.raise_error(F.concat(F.lit(f"value of {column} is not a boolean: "), c.cast("string")))
         )
-    # Everything else relies on ANSI casts, which raise on text that does not parse.
-    return c.cast(target)
+    # Everything else: a value that does not convert fails the read, whatever the session's ANSI mode.
+    converted = c.try_cast(target)
+    return F.when(c.isNull() | converted.isNotNull(), converted).otherwise(
+        F.raise_error(F.concat(F.lit(f"value of {column} does not convert to {target_name}: "), c.cast("string")))
+    )
 
 
 @dataclass(frozen=True)

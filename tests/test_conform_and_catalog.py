@@ -139,3 +139,20 @@ def test_describe_session_catalog_leaves_partition_columns_out(spark, workdir):
     assert [c["name"] for c in row["partition_keys"]] == ["dt"]
     cols = catalog.catalog_columns(describe_session_catalog(spark, "cat_test"))
     assert [tuple(r) for r in cols.collect()] == [("t", 1, "a", "string", "the a"), ("t", 2, "b", "bigint", "")]
+
+
+def test_bad_timestamp_fails_even_without_ansi_mode(spark, workdir):
+    write(workdir, "2024013006/livemode/charges/a.parquet", [_text_row("ch_1", created="not a time")], TEXT)
+    saved = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            read_conformed(spark, workdir, "2024013006", "charges", spec_for("charges")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", saved)
+
+
+def test_integer_text_beyond_64_bits_fails(spark, workdir):
+    write(workdir, "2024013006/livemode/charges/a.parquet", [_text_row("ch_1", str(2**63))], TEXT)
+    with pytest.raises(Exception):
+        read_conformed(spark, workdir, "2024013006", "charges", spec_for("charges")).collect()

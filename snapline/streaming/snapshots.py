@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from snapline.functions.keys import LIVE_MODE, MARKER_NAME, marker_key, snapshot_folder
 from snapline.plans import sync
 from snapline.session import start_with_state_partitions
-from snapline.sinks.parquet_store import ParquetWarehouse, new_run_id
+from snapline.sinks import Warehouse
+from snapline.sinks.parquet_store import new_run_id
 
 
 def completion_markers(objects: DataFrame, mode: str = LIVE_MODE, marker: str = MARKER_NAME) -> DataFrame:
@@ -47,7 +48,7 @@ def start_complete_snapshots(
         return writer.start()
 
 
-def _sync_batch(bucket: str, store: ParquetWarehouse, options: sync.SyncOptions):
+def _sync_batch(bucket: str, store: Warehouse, options: sync.SyncOptions):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # One row per completed folder of this micro-batch reaches the driver, in arrival order.
@@ -65,7 +66,7 @@ def _sync_batch(bucket: str, store: ParquetWarehouse, options: sync.SyncOptions)
 def start_sync_each_snapshot(
     objects: DataFrame,
     bucket: str,
-    store: ParquetWarehouse,
+    store: Warehouse,
     checkpoint_location: str,
     options: sync.SyncOptions | None = None,
     available_now: bool = True,

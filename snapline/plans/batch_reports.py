@@ -311,3 +311,58 @@ SELECT p.earlier AS from_snapshot, p.later AS to_snapshot, a.status AS from_stat
 FROM pairs p JOIN snap_charges a ON a.snapshot = p.earlier JOIN snap_charges b ON b.snapshot = p.later AND b.id = a.id
 WHERE a.status IS DISTINCT FROM b.status
 GROUP BY ALL"""
+
+
+def delivery_size_trend(spark: SparkSession, tables_dir: str, shrink_below: float = 0.5) -> DataFrame:
+    """Per exported table and complete delivery: files, bytes, rows, and the change from the previous one.
+
+    Files and bytes come from the listing (``.parquet`` keys directly in ``<folder>/livemode/<table>/``),
+    rows from the delivered tables. ``shrunk`` flags a delivery whose rows fall below
+    ``shrink_below`` times the previous complete delivery's, an early sign of a broken export.
+    """
+    from pyspark.sql import Window
+
+    keys = lake.listing(spark, tables_dir).select(
+        F.regexp_extract("object_key", r"^([0-9]{10})/livemode/([^/]+)/[^/]+\.parquet$", 1).alias("folder"),
+        F.regexp_extract("object_key", r"^([0-9]{10})/livemode/([^/]+)/[^/]+\.parquet$", 2).alias("table_name"),
+        "size_bytes",
+    ).where((F.col("folder") != "") & F.col("table_name").isin(list(EXPORTED_TABLES)))
+    files = keys.groupBy("folder", "table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes")
+    )
+    complete = lake.complete_deliveries(spark, tables_dir).select("folder")
+    counted = _union(
+        [
+            lake.read(spark, tables_dir, f"snap_{t}")
+            .groupBy(F.col("snapshot").alias("folder"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("table_name", F.lit(t))
+            for t in EXPORTED_TABLES
+        ]
+    )
+    per_delivery = files.join(complete, "folder", "left_semi").join(counted, ["folder", "table_name"], "left")
+    per_delivery = per_delivery.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("bigint"))
+    # One row per delivery and table, so each table's window holds one row per delivery.
+    w = Window.partitionBy("table_name").orderBy("folder")
+    prev = F.lag("rows").over(w)
+    ratio = F.when(prev > 0, F.col("rows") / prev)
+    return per_delivery.select(
+        "table_name", "folder", "files", "bytes", "rows",
+        prev.alias("prev_rows"), ratio.alias("change_ratio"), F.coalesce(ratio < F.lit(shrink_below), F.lit(False)).alias("shrunk"),
+    )
+
+
+DELIVERY_SIZE_TREND_SQL = f"""WITH {BUCKET_CTES},
+k AS (SELECT regexp_extract(object_key, '^([0-9]{{10}})/livemode/([^/]+)/[^/]+\\.parquet$', 1) AS folder,
+             regexp_extract(object_key, '^([0-9]{{10}})/livemode/([^/]+)/[^/]+\\.parquet$', 2) AS table_name, size_bytes
+      FROM snapshot_objects),
+f AS (SELECT folder, table_name, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes FROM k
+      WHERE folder <> '' AND table_name IN ({", ".join(f"'{t}'" for t in EXPORTED_TABLES)})
+        AND folder IN (SELECT folder FROM complete) GROUP BY ALL),
+c AS ({" UNION ALL ".join(f"SELECT snapshot AS folder, '{t}' AS table_name, count(*) AS rows FROM snap_{t} GROUP BY snapshot" for t in EXPORTED_TABLES)}),
+j AS (SELECT f.*, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows FROM f LEFT JOIN c USING (folder, table_name)),
+l AS (SELECT *, lag(rows) OVER (PARTITION BY table_name ORDER BY folder) AS prev_rows FROM j)
+SELECT table_name, folder, files, bytes, rows, prev_rows,
+       CASE WHEN prev_rows > 0 THEN rows / prev_rows END AS change_ratio,
+       coalesce(CASE WHEN prev_rows > 0 THEN rows / prev_rows END < 0.5, false) AS shrunk
+FROM l"""

@@ -4,7 +4,7 @@ The batch is the bag union of every Parquet file directly inside the table folde
 subfolders such as ``_temporary/``). Before Spark reads the rows, the footer of *every* file is
 checked in executor tasks: Spark would otherwise fill a column missing from some files with NULL,
 and an upsert would then erase stored values. Files are grouped by footer schema and each group is
-conformed to the declared types with ANSI casts (a value that does not convert exactly fails the
+conformed to the declared types with exact casts (a value that does not convert exactly fails the
 read) before the groups are unioned.
 """
 
@@ -141,7 +141,7 @@ _INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
 
 
 def _exact_cast(column: str, source_type: str, target: T.DataType) -> Column:
-    """ANSI cast of a column to a declared type, refusing conversions that would lose information."""
+    """Cast of a column to a declared type that fails on any value it cannot convert without loss."""
     c = F.col(f"`{column}`")
     target_name = target.simpleString()
     if target_name == source_type:

@@ -2,7 +2,7 @@
 
 The batch is the bag union of every Parquet file directly inside the table folder (not in
 subfolders such as ``_temporary/``). Before Spark reads the rows, the footer of *every* file is
-checked in executor tasks: Spark would otherwise fill a column missing from some files with NULL,
+checked, in executor tasks once there are many: Spark would otherwise fill a column missing from some files with NULL,
 and an upsert would then erase stored values. Files are grouped by footer schema and each group is
 conformed to the declared types with exact casts (a value that does not convert exactly fails the
 read) before the groups are unioned.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapline.functions.keys import email_key, name_key, phone_key
+from snapline.operators.components import connected_components
 
 
 def shared_keys(df: DataFrame, key: F.Column, id_col: str = "id") -> DataFrame:
@@ -29,51 +30,22 @@ def product_name_duplicates(products: DataFrame) -> DataFrame:
 
 
 def identity_edges(customers: DataFrame) -> DataFrame:
-    """``(node, key)``: each customer id linked to its e-mail key and its phone key."""
-    base = customers.where(F.col("id").isNotNull())
-    emails = base.select(F.col("id").alias("node"), F.concat(F.lit("e:"), email_key("email")).alias("key"))
-    phones = base.select(F.col("id").alias("node"), F.concat(F.lit("p:"), phone_key("phone")).alias("key"))
-    return emails.unionByName(phones).where(F.col("key").isNotNull()).distinct()
-
+    """``(a, b)``: each customer id linked to its e-mail key and to its phone key.
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
-    """``(node, component)`` with component = least node of its connected group.
-
-    Min-label propagation on the bipartite node–key graph: each round a key takes the least label
-    of its nodes and each node the least label of its keys. Each round then also jumps pointers, so
-    a node takes the label of its label, as path compression does in union-find. Labels are always
-    nodes of the same group, so this stays exact, and a long chain collapses in about log2(length)
-    rounds instead of one round per link. Every round is a few aggregations and joins. Partial
-    aggregation keeps a key shared by a third of the nodes cheap, and AQE splits its skewed join.
-    Each round is checkpointed, so the lineage stays one round long and a lost executor recomputes
-    one round only.
+    Ids carry the prefix ``0`` and keys ``1``, so an id and a key never coincide and every id sorts
+    before every key: the least node of a component is its least customer id.
     """
-    edges = edges.select("node", "key").checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("proposed"))
-        spread = labels.join(proposed, "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("proposed", "label")).alias("spread")
-        )
-        hop = spread.select(F.col("node").alias("_via"), F.col("spread").alias("_hop"))
-        jumped = spread.join(hop, spread["spread"] == hop["_via"], "left").select(
-            "node",
-            F.least("spread", F.coalesce("_hop", "spread")).alias("label"),
-            (F.least("spread", F.coalesce("_hop", "spread")) < F.col("label")).alias("_moved"),
-        )
-        updated = jumped.checkpoint(eager=True)
-        if not updated.where("_moved").limit(1).collect():
-            return updated.select("node", F.col("label").alias("component"))
-        labels = updated.select("node", "label")
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    base = customers.where(F.col("id").isNotNull())
+    node = F.concat(F.lit("0"), "id").alias("a")
+    emails = base.select(node, F.concat(F.lit("1e:"), email_key("email")).alias("b"))
+    phones = base.select(node, F.concat(F.lit("1p:"), phone_key("phone")).alias("b"))
+    return emails.unionByName(phones).where(F.col("b").isNotNull())
 
 
-def identity_clusters(spark: SparkSession, customers: DataFrame) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Customers in a cluster of at least two ids: ``customer_id, cluster_id, cluster_size``."""
-    comps = connected_components(spark, identity_edges(customers))
+    comps = connected_components(identity_edges(customers)).where(F.col("node").startswith("0"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        comps.join(sizes.where(F.col("cluster_size") >= 2), "component")
-        .select(F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size")
+    return comps.join(sizes.where(F.col("cluster_size") >= 2), "component").select(
+        F.expr("substr(node, 2)").alias("customer_id"), F.expr("substr(component, 2)").alias("cluster_id"), "cluster_size"
     )

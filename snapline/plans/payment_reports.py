@@ -159,7 +159,7 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     """Customers linked, transitively, by a shared e-mail key or phone key."""
     checkpoint_dir(spark)
     (customers,) = _latest(spark, tables_dir, "customers")
-    return identity.identity_clusters(spark, customers)
+    return identity.identity_clusters(customers)
 
 
 def product_name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -142,13 +143,26 @@ def test_column_null_profile_matches_pandas(spark, sf001):
     assert got == expected
 
 
-def test_long_chain_of_accounts_converges_in_few_rounds(spark):
-    from snapline.operators.identity import connected_components
+def test_shuffled_chain_and_widely_shared_key_form_the_right_clusters(spark):
+    from snapline.operators.identity import identity_clusters
 
-    # Made-up accounts: each shares one key with the next, a chain 256 links long, plus a pair.
-    edges = [(f"cus_{i:04d}", f"k{i}") for i in range(256)] + [(f"cus_{i + 1:04d}", f"k{i}") for i in range(255)]
-    edges += [("cus_x1", "kx"), ("cus_x2", "kx")]
-    df = spark.createDataFrame(edges, "node string, key string")
-    comps = {r["node"]: r["component"] for r in connected_components(spark, df, max_iterations=14).collect()}
-    assert {c for n, c in comps.items() if n.startswith("cus_0")} == {"cus_0000"}
-    assert comps["cus_x2"] == "cus_x1" and len(comps) == 258
+    # Made-up accounts: a chain of 2,000 in random order, each sharing its phone or e-mail with the
+    # next, and 1,000 accounts that all give one e-mail address.
+    order = list(range(2000))
+    random.Random(5).shuffle(order)
+    rows = []
+    for place, account in enumerate(order):
+        email, phone = (place + 1) // 2, place // 2
+        rows.append((f"cus_{account:05d}", f"a{email}@x.test", f"555{phone:07d}"))
+    rows += [(f"cus_z{i:04d}", " Shared@x.test", None) for i in range(1000)]
+    customers = spark.createDataFrame(rows, "id string, email string, phone string")
+    got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_clusters(customers).collect()}
+    assert got == {i: ("cus_00000", 2000) if i < "cus_z" else ("cus_z0000", 1000) for i, _, _ in rows}
+
+
+def test_components_ignore_edges_that_link_nothing(spark):
+    from snapline.operators.components import connected_components
+
+    edges = spark.createDataFrame([(1, 1), (None, 2), (3, None), (5, 4), (4, 5), (6, 5)], "a long, b long")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(4, 4), (5, 4), (6, 4)}
+    assert connected_components(edges.limit(0)).collect() == []

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm import exact_dedup, secret_scan, simhash_dedup
+from snapline.llm import chat_format, exact_dedup, packing, secret_scan, simhash_dedup, warc
 from snapline.llm.scratch import scratch_path
 from snapline.session import checkpoint_dir
 
@@ -35,3 +39,50 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return rows.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages into WARC archives, repeated payloads once, and reports what the archives hold."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(warc.page_records(_table(spark, tables_dir, "pages")), path)
+    page = lambda urn: F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).try_cast("bigint")
+    stored = warc.read_archives(spark, path).where("record_type = 'response'").select(
+        page("record_id").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), "record_type", F.lit(None).cast("bigint").alias("refers_to"),
+    )
+    headers = warc.read_archives(spark, path, ["record_type", "record_id", "payload_digest", "refers_to", "payload_bytes"])
+    repeated = headers.where("record_type = 'revisit'").select(
+        page("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"),
+    )
+    return stored.unionByName(repeated)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each token of each document lies in sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations and reports, per conversation, what can be read back from the formatted text."""
+    checkpoint_dir(conversations.sparkSession)
+    branches = chat_format.best_branches(chat_format.replies_from_turns(conversations))
+    read = F.arrow_udf(_read_back, "struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string>")
+    done = chat_format.format_branches(branches)
+    return done.select(F.col("tree_id").alias("conv_id"), read("formatted", "loss_spans").alias("read"), F.length("formatted").cast("bigint").alias("formatted_chars")).select("conv_id", "read.*", "formatted_chars")
+
+
+def _read_back(formatted: pa.Array, loss_spans: pa.Array) -> pa.Array:
+    rows = []
+    for text, spans in zip(formatted.to_pylist(), loss_spans.to_pylist()):
+        turns = chat_format.parse(text)
+        loss = "".join(chat_format.unescape(text[s["start"] : s["end"]]) for s in spans)
+        said = "".join(f"{role}\n{words}\n" for role, words in turns)
+        rows.append({"n_turns": len(turns), "turns_sha256": _sha256(said), "loss_chars": len(loss), "loss_sha256": _sha256(loss)})
+    return pa.array(rows, pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string())]))
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -12,17 +12,27 @@ from pyarrow import fs as pafs
 
 
 def resolve(root: str) -> tuple[pafs.FileSystem, str]:
-    """(filesystem, path) for a root URI or local path, without a trailing slash."""
-    if "://" in root:
-        filesystem, path = pafs.FileSystem.from_uri(root)
+    """(filesystem, path) for a root URI or local path, without a trailing slash.
+
+    Hadoop's forms are understood too: ``s3a://`` and ``s3n://`` name the same store as ``s3://``,
+    and ``file:/path`` is a local path.
+    """
+    scheme, colon, rest = root.partition(":")
+    if colon and scheme == "file":
+        filesystem, path = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    elif colon and rest.startswith("//"):
+        filesystem, path = pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else root)
     else:
         filesystem, path = pafs.LocalFileSystem(), root
     return filesystem, path.rstrip("/")
 
 
 def spark_path(root: str, *parts: str) -> str:
-    """A path under ``root`` in the form Spark's readers accept."""
+    """A path under ``root`` in the form Spark's readers accept; S3 is reached as ``s3a://``."""
     base = root.rstrip("/")
+    scheme, colon, rest = base.partition("://")
+    if colon and scheme in ("s3", "s3n"):
+        base = f"s3a://{rest}"
     return "/".join([base, *parts]) if parts else base
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm import chat_format, exact_dedup, packing, secret_scan, simhash_dedup, warc
+from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, quality, secret_scan, simhash_dedup, warc
 from snapline.llm.scratch import scratch_path
 from snapline.session import checkpoint_dir
 
@@ -65,6 +65,23 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that it shares with an earlier one."""
+    return line_dedup.without_shared_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of each document and whether it is good enough for its language."""
+    return quality.classify(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of each item that they cover."""
+    documents, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    found = documents.select("doc_id", F.explode(decontaminate.leaks_column(benchmark)).alias("leak"))
+    return found.select("doc_id", "leak.item_id", "leak.coverage")
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats conversations and reports, per conversation, what can be read back from the formatted text."""
     checkpoint_dir(conversations.sparkSession)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, quality, secret_scan, simhash_dedup, warc
+from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, passage_dedup, quality, secret_scan, simhash_dedup, warc
 from snapline.llm.scratch import scratch_path
 from snapline.session import checkpoint_dir
 
@@ -19,6 +19,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 50-byte passages that earlier documents hold."""
+    rows = passage_dedup.without_repeated_passages(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return rows.select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the least ``doc_id`` of its near-duplicate group."""
     groups = simhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"))

@@ -16,6 +16,8 @@ DISK_STATE = {
     "spark__sql__streaming__stateStore__providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark__sql__streaming__stateStore__rocksdb__boundedMemoryUsage": "true",
     "spark__sql__streaming__stateStore__rocksdb__maxMemoryUsageMB": "400",
+    "spark__sql__streaming__stateStore__rocksdb__allowFAllocate": "false",  # else each partition reserves several MB
+    "spark__sql__streaming__stateStore__rocksdb__changelogCheckpointing__enabled": "true",
 }
 
 

@@ -81,13 +81,13 @@ def shared_lines(docs: DataFrame, telling_words: int = 5) -> DataFrame:
     numbered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"), F.transform(F.split("text", "\n"), number).alias("lines")
     )
-    texts = saved(numbered, "lines")
+    texts = saved(numbered.dropDuplicates(["id", "content"]), "lines")
     lines = texts.select("id", "content", F.explode("lines").alias("line")).where("line % 2 != 0")
     telling = saved(lines.groupBy("id", "content", "line").count().where("count = 1").drop("count"), "telling-lines")
     owners = telling.groupBy("line").agg(F.min(F.struct("id", "content")).alias("owner"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
     pairs = telling.join(owners, "line").where("id > owner.id").select("id", "content", "owner.id", "owner.content").toDF("id", "content", "first_id", "first_content").distinct()
-    earlier = texts.dropDuplicates(["id", "content"]).toDF("first_id", "first_content", "first_lines")
-    both = pairs.join(earlier, ["first_id", "first_content"]).join(texts.dropDuplicates(["id", "content"]), ["id", "content"])
+    earlier = texts.toDF("first_id", "first_content", "first_lines")
+    both = pairs.join(earlier, ["first_id", "first_content"]).join(texts, ["id", "content"])
 
     def align(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array([repeated_lines(a, b) for a, b in zip(first.to_pylist(), second.to_pylist())], pa.list_(pa.int32()))

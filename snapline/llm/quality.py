@@ -44,7 +44,8 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     """Interpolated modified Kneser-Ney probability of each n-gram's last symbol after the others.
 
     ``counts`` has an entry for every n-gram. The lower orders use the number of different symbols
-    that an n-gram follows; the lowest is mixed with the uniform distribution.
+    that an n-gram follows; the lowest is mixed with the uniform distribution. Every count above 0
+    gives something up, so no n-gram has the probability 0, however little text there is.
     """
     if len(counts) > SYMBOLS:
         follows = (counts > 0).reshape(SYMBOLS, -1).sum(axis=0)
@@ -54,7 +55,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     once, twice, thrice, four = (max(int((counts == n).sum()), 1) for n in (1, 2, 3, 4))
     ratio = once / (once + 2 * twice)
     steps = [0, 1 - 2 * ratio * twice / once, 2 - 3 * ratio * thrice / twice, 3 - 4 * ratio * four / thrice]
-    discount = np.clip(steps, 0, [0, 1, 2, 3])[np.minimum(counts, 3)].reshape(-1, SYMBOLS)
+    discount = np.clip(steps, [0, 0.01, 0.01, 0.01], [0, 1, 2, 3])[np.minimum(counts, 3)].reshape(-1, SYMBOLS)
     seen = counts.reshape(-1, SYMBOLS)
     total = seen.sum(axis=1, keepdims=True)
     spare = np.where(total > 0, discount.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)

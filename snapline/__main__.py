@@ -26,6 +26,13 @@ def _options(args):
     )
 
 
+def _print(report) -> None:
+    """Every row of a report, tab-separated below the column names."""
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="snapline", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -73,16 +80,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         store = JdbcWarehouse(args.jdbc_url, schema=args.jdbc_schema, dialect=args.dialect, properties=props)
     options = _options(args)
     if args.command == "plan":
-        sync.dry_run_plan(spark, args.bucket, store, options).show(truncate=False)
+        _print(sync.dry_run_plan(spark, args.bucket, store, options))
         return 0
     if args.command == "backfill":
         report = sync.backfill_unloaded(spark, args.bucket, store, options)
-        report.show(truncate=False)
+        _print(report)
         return 0 if all(r["outcome"] == "loaded" for r in report.collect()) else 1
     result = sync.sync_latest_snapshot(spark, args.bucket, store, options)
     print(f"status={result.status} folder={result.folder} recorded={result.recorded} purged={result.purged_objects}")
     if result.tables:
-        result.report(spark).show(truncate=False)
+        _print(result.report(spark))
     return 0 if result.status in ("success", "already_processed", "no_snapshot") else 1
 
 

@@ -88,17 +88,17 @@ def change_log(target: DataFrame, batch: DataFrame, columns: list[str], key: str
     return rows.where((F.col("change_type") == "insert") | (F.size("changed_columns") > 0))
 
 
-def version_history(rows: DataFrame, deliveries: DataFrame, columns: list[str], key: str = "id") -> DataFrame:
+def version_history(rows: DataFrame, delivered_at: Column, columns: list[str], key: str = "id") -> DataFrame:
     """SCD type 2: one row per version of each key across an ordered series of deliveries.
 
-    ``deliveries`` is ``(seq, delivered_at)`` with a dense sequence number per delivery; ``rows`` holds
-    the key, the value columns and ``seq``. A version is a maximal run of consecutive deliveries with
+    ``delivered_at`` is the array of delivery times; ``rows`` holds the key, the value columns and
+    ``seq``, the place of the row's delivery in that array, from 1. A version is a maximal run of consecutive deliveries with
     equal values (NULL equals NULL); a key missing from a delivery ends its version there, so
     ``valid_to`` is the time of the first delivery after the run, NULL when the run reaches the last.
-    The window partitions by key, so a key's history (one row per delivery) is ordered in one task.
+    The rows are shuffled once, by key; a key's history has one row per delivery.
     """
     values = [c for c in columns if c != key]
-    rows = rows.select(key, *values, "seq").dropDuplicates()
+    rows = rows.select(key, *values, "seq").repartition(key).dropDuplicates()
     w = Window.partitionBy(key).orderBy("seq")
     continues = reduce(
         lambda a, b: a & b,
@@ -112,8 +112,8 @@ def version_history(rows: DataFrame, deliveries: DataFrame, columns: list[str],
         F.min("seq").alias("_first_seq"),
         F.max("seq").alias("_last_seq"),
     )
-    times = deliveries.select("seq", "delivered_at")
-    start = times.select(F.col("seq").alias("_first_seq"), F.col("delivered_at").alias("valid_from"))
-    end = times.select((F.col("seq") - 1).alias("_last_seq"), F.col("delivered_at").alias("valid_to"))
-    out = grouped.join(start, "_first_seq", "left").join(end, "_last_seq", "left")
-    return out.select(key, *values, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    time = lambda place: F.get(delivered_at, place.cast("int"))
+    return grouped.select(
+        key, *values, time(F.col("_first_seq") - 1).alias("valid_from"), time(F.col("_last_seq")).alias("valid_to"),
+        (F.col("_last_seq") >= F.size(delivered_at)).alias("is_current"),
+    )

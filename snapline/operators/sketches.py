@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,7 +72,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1000
     with ``share`` n rows is reported and none below ``share``/2 n, and estimates are within 0.1% n.
     """
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInArrow(_misra_gries(column, k), MG_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count")).checkpoint()  # total and items share the pass
     total = merged.where(F.col("item").isNull()).select(F.col("count")).scalar()
     items = merged.where(F.col("item").isNotNull())
     return items.where(F.col("count") >= F.lit(0.75 * share) * total).select(
@@ -80,12 +80,23 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1000
     )
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int, columns: list[str]) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (so per stratum too), reproducibly.
+def stratified_sample(df: DataFrame, fraction: float, seed: int, stratum: str, columns: list[str], parts: int = 1024) -> DataFrame:
+    """A share of the rows of each stratum, within one row of ``fraction`` times its size.
 
-    The draw is a hash of the seed and the row's values, so it depends neither on partitioning nor
-    on row order, and a rerun with the same seed and input returns the same rows.
+    The rows of a stratum are put in a random order, a hash of the seed and the values of
+    ``columns``, and every (1/fraction)-th one is taken from a random start, so all have the same
+    chance. The order does not depend on partitioning: the same seed and rows give the same sample.
+    The order is kept in ``parts`` pieces of each stratum, which are numbered on their own and
+    shifted by the sizes of the pieces before them, so a large stratum is spread over many tasks.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    u = (F.abs(h % F.lit(1_000_000_007)).cast("double")) / F.lit(1_000_000_007.0)
-    return df.where(u < F.lit(fraction))
+    order = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
+    placed = df.withColumn("_order", order).withColumn("_part", F.shiftrightunsigned("_order", 40) % parts)
+    sizes = placed.groupBy(F.col(stratum).alias("_stratum"), F.col("_part").alias("_of")).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("_stratum").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_stratum", "_of", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(stratum, "_part").orderBy("_order"))
+    numbered = placed.withColumn("_number", number).join(shifts, F.col(stratum).eqNullSafe(F.col("_stratum")) & (F.col("_part") == F.col("_of")))
+    start = F.pmod(F.xxhash64(F.lit(seed), F.col(stratum)), F.lit(1_000_003)) / F.lit(1_000_003.0)
+    reached = lambda rows: F.floor(rows * F.lit(fraction) + start)
+    place = F.col("_before") + F.col("_number")
+    return numbered.where(reached(place) > reached(place - 1)).select(df.columns)

@@ -198,8 +198,8 @@ def replay_snapshot_history(spark: SparkSession, tables_dir: str, table: str = "
     """
     spec = spec_for(table)
     rows = lake.read(spark, tables_dir, f"snap_{table}")
-    complete = lake.complete_deliveries(spark, tables_dir).select(F.col("folder").alias("snapshot"))
-    valid = history.batches_with_clean_keys(rows.join(complete, "snapshot", "left_semi"), spec.key)
+    complete = rows.where(F.col("snapshot").isin(lake.complete_deliveries(spark, tables_dir)))
+    valid = [r["snapshot"] for r in history.batches_with_clean_keys(complete, spec.key).collect()]
     return history.replay_latest_values(rows.select("snapshot", *spec.columns), valid, spec.columns, spec.key)
 
 
@@ -215,11 +215,10 @@ def charge_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per version of each charge across the complete deliveries, with validity intervals."""
     spec = spec_for("charges")
     complete = lake.complete_deliveries(spark, tables_dir)
-    deliveries = complete.select("seq", "folder", snapshot_hour("folder").alias("delivered_at"))
-    rows = lake.read(spark, tables_dir, "snap_charges").join(
-        deliveries.select(F.col("folder").alias("snapshot"), "seq"), "snapshot"
-    )
-    return merge.version_history(rows.select(*spec.columns, "seq"), deliveries, spec.columns, spec.key)
+    delivered_at = F.transform(F.lit(complete).cast("array<string>"), snapshot_hour)
+    rows = lake.read(spark, tables_dir, "snap_charges").where(F.col("snapshot").isin(complete))
+    numbered = rows.select(*spec.columns, history.delivery_number(complete).alias("seq"))
+    return merge.version_history(numbered, delivered_at, spec.columns, spec.key)
 
 
 CHARGE_HISTORY_SCD2_SQL = f"""WITH {BUCKET_CTES},
@@ -277,9 +276,9 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vanished_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids present in one complete delivery and absent from the next, for the five exported tables."""
-    pairs = history.consecutive_pairs(lake.complete_deliveries(spark, tables_dir))
+    complete = lake.complete_deliveries(spark, tables_dir)
     frames = [
-        history.vanished_ids(lake.read(spark, tables_dir, f"snap_{t}"), pairs).select(
+        history.vanished_ids(lake.read(spark, tables_dir, f"snap_{t}"), complete).select(
             F.lit(t).alias("table_name"), "id", "last_seen", "missing_from"
         )
         for t in EXPORTED_TABLES
@@ -301,8 +300,7 @@ WHERE e.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM snap_{t} l WHERE l.snapshot
 
 def charge_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How charge statuses move between consecutive complete deliveries."""
-    pairs = history.consecutive_pairs(lake.complete_deliveries(spark, tables_dir))
-    return history.status_transitions(lake.read(spark, tables_dir, "snap_charges"), pairs)
+    return history.status_transitions(lake.read(spark, tables_dir, "snap_charges"), lake.complete_deliveries(spark, tables_dir))
 
 
 CHARGE_STATUS_TRANSITIONS_SQL = f"""WITH {BUCKET_CTES}, {_PAIRS_CTE}
@@ -318,7 +316,8 @@ def delivery_size_trend(spark: SparkSession, tables_dir: str, shrink_below: floa
 
     Files and bytes come from the listing (``.parquet`` keys directly in ``<folder>/livemode/<table>/``),
     rows from the delivered tables. ``shrunk`` flags a delivery whose rows fall below
-    ``shrink_below`` times the previous complete delivery's, an early sign of a broken export.
+    ``shrink_below`` times the previous complete delivery's, an early sign of a broken export. A table
+    of which a delivery has no files counts as empty there.
     """
     from pyspark.sql import Window
 
@@ -330,7 +329,8 @@ def delivery_size_trend(spark: SparkSession, tables_dir: str, shrink_below: floa
     files = keys.groupBy("folder", "table_name").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes")
     )
-    complete = lake.complete_deliveries(spark, tables_dir).select("folder")
+    names = [(folder, table) for folder in lake.complete_deliveries(spark, tables_dir) for table in EXPORTED_TABLES]
+    expected = spark.createDataFrame(names, "folder string, table_name string")
     counted = _union(
         [
             lake.read(spark, tables_dir, f"snap_{t}")
@@ -340,8 +340,8 @@ def delivery_size_trend(spark: SparkSession, tables_dir: str, shrink_below: floa
             for t in EXPORTED_TABLES
         ]
     )
-    per_delivery = files.join(complete, "folder", "left_semi").join(counted, ["folder", "table_name"], "left")
-    per_delivery = per_delivery.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("bigint"))
+    per_delivery = expected.join(files, ["folder", "table_name"], "left").join(counted, ["folder", "table_name"], "left")
+    per_delivery = per_delivery.fillna(0, ["files", "bytes", "rows"])
     # One row per delivery and table, so each table's window holds one row per delivery.
     w = Window.partitionBy("table_name").orderBy("folder")
     prev = F.lag("rows").over(w)
@@ -360,7 +360,9 @@ f AS (SELECT folder, table_name, count(*) AS files, CAST(sum(size_bytes) AS BIGI
       WHERE folder <> '' AND table_name IN ({", ".join(f"'{t}'" for t in EXPORTED_TABLES)})
         AND folder IN (SELECT folder FROM complete) GROUP BY ALL),
 c AS ({" UNION ALL ".join(f"SELECT snapshot AS folder, '{t}' AS table_name, count(*) AS rows FROM snap_{t} GROUP BY snapshot" for t in EXPORTED_TABLES)}),
-j AS (SELECT f.*, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows FROM f LEFT JOIN c USING (folder, table_name)),
+t AS (SELECT unnest([{", ".join(f"'{t}'" for t in EXPORTED_TABLES)}]) AS table_name),
+j AS (SELECT table_name, folder, coalesce(files, 0) AS files, coalesce(bytes, 0) AS bytes, coalesce(rows, 0) AS rows
+      FROM (SELECT folder FROM complete) CROSS JOIN t LEFT JOIN f USING (folder, table_name) LEFT JOIN c USING (folder, table_name)),
 l AS (SELECT *, lag(rows) OVER (PARTITION BY table_name ORDER BY folder) AS prev_rows FROM j)
 SELECT table_name, folder, files, bytes, rows, prev_rows,
        CASE WHEN prev_rows > 0 THEN rows / prev_rows END AS change_ratio,

@@ -42,15 +42,13 @@ def latest_delivery(spark: SparkSession, tables_dir: str) -> str | None:
     return snaps.latest_folder(listing(spark, tables_dir))
 
 
-def complete_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(folder, seq)``: complete deliveries in name order with a dense sequence number.
+def complete_deliveries(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Names of the complete deliveries, in order.
 
-    The list has one row per delivery (about two a day), so it is computed once and handed to the
-    reports as a small local relation whose exact size the planner knows, instead of re-deriving
-    it from the listing inside every join.
+    There are about two a day. As literals they reach the scans as pushed filters, and no table is
+    shuffled by delivery to be joined with a list.
     """
-    folders = [r["folder"] for r in snaps.complete_snapshots(listing(spark, tables_dir)).collect()]
-    return spark.createDataFrame([(f, i + 1) for i, f in enumerate(folders)], "folder string, seq int")
+    return [r["folder"] for r in snaps.complete_snapshots(listing(spark, tables_dir)).collect()]
 
 
 def delivery(spark: SparkSession, tables_dir: str, table: str, snapshot: str | None = None) -> DataFrame:

@@ -193,6 +193,7 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers holding at least 1% of the latest delivery's charge rows, found in one pass."""
     ship_package(spark)
+    checkpoint_dir(spark)
     (charges,) = _latest(spark, tables_dir, "charges")
     hot = sketches.heavy_hitters(charges, "customer_id", share=0.01)
     return hot.select("customer_id", F.col("approx_count").alias("approx_charges"))
@@ -204,7 +205,7 @@ AUDIT_SEED = 20240531
 def audit_sample_charges(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = AUDIT_SEED) -> DataFrame:
     """A reproducible sample of about ``fraction`` of the latest charges in every status."""
     (charges,) = _latest(spark, tables_dir, "charges")
-    sampled = sketches.stratified_sample(charges, fraction, seed, ["file_name", *lake.data_columns(charges)])
+    sampled = sketches.stratified_sample(charges, fraction, seed, "status", ["file_name", *lake.data_columns(charges)])
     return sampled.select("id", "status", "invoice_id", "created", "currency", "amount")
 
 

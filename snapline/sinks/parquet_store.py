@@ -2,13 +2,14 @@
 
 Layout under the warehouse root::
 
-    tables/<table>/v00000001-<run>/   one complete version per publish (Spark writes _SUCCESS last)
+    tables/<table>/v00000001-<run>/   one complete version per publish
+    tables/<table>/commits/00000001   names the directory that won this version number
     staging/<table>/<run>/           the batch staged by one run
     ledger/                          append-only Parquet files of (folder_name, loaded_at)
 
 Overwriting a Parquet path while reading it destroys it, so a publish always writes a new version
-directory; readers take the highest version that has ``_SUCCESS``, so they see the old or the new
-table, never a mix, and a publish stopped midway leaves the old version current.  Every run stages
+directory; readers take the version committed last, so they see the old or the new table, never a
+mix, and a publish stopped midway leaves the old version current.  Every run stages
 into its own directory, so rows staged by a stopped run can neither leak into nor collide with a
 later one.
 
@@ -28,7 +29,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.sources.storage import resolve, spark_path
+from snapline.sources.storage import create_once, resolve, spark_path
 from snapline.specs import LEDGER_SCHEMA, TableSpec
 
 _VERSION = re.compile(r"^v(\d{8})-([0-9a-z]+)-b(\d{4})$")
@@ -69,33 +70,28 @@ class ParquetWarehouse:
         except FileNotFoundError:
             return []
 
-    def _exists(self, *parts: str) -> bool:
-        filesystem, base = self._fs()
-        return filesystem.get_file_info("/".join([base, *parts])).type != pafs.FileType.NotFound
-
     def _table_name(self, table: str, version: str) -> str:
         digest = hashlib.sha1(self._path("tables", table, version).encode()).hexdigest()[:16]
         return f"snapline_{table}_{digest}"
 
     # -- versions -----------------------------------------------------------------------------
-    def _candidates(self, table: str) -> list[Version]:
-        out = []
-        for e in self._children("tables", table):
-            m = _VERSION.match(e.base_name)
-            if e.type == pafs.FileType.Directory and m:
-                out.append(Version(int(m.group(1)), e.base_name, int(m.group(3))))
-        return sorted(out, key=lambda v: (v.number, v.name))
+    def _committed(self, table: str, number: str) -> Version:
+        filesystem, base = self._fs()
+        with filesystem.open_input_stream(f"{base}/tables/{table}/commits/{number}") as file:
+            name = file.read().decode()
+        return Version(int(number), name, int(_VERSION.match(name).group(3)))
+
+    def _numbers(self, table: str) -> list[str]:
+        return sorted(e.base_name for e in self._children("tables", table, "commits") if re.fullmatch("[0-9]{8}", e.base_name))
 
     def versions(self, table: str) -> list[Version]:
-        """Committed versions of a table, oldest first (a version counts once ``_SUCCESS`` exists)."""
-        return [v for v in self._candidates(table) if self._exists("tables", table, v.name, "_SUCCESS")]
+        """Committed versions of a table, oldest first."""
+        return [self._committed(table, number) for number in self._numbers(table)]
 
     def current_version(self, table: str) -> Version | None:
-        """The greatest committed version; only the newest directories are probed for ``_SUCCESS``."""
-        for v in reversed(self._candidates(table)):
-            if self._exists("tables", table, v.name, "_SUCCESS"):
-                return v
-        return None
+        """The committed version with the greatest number."""
+        numbers = self._numbers(table)
+        return self._committed(table, numbers[-1]) if numbers else None
 
     def read_version(self, spark: SparkSession, spec: TableSpec, version: Version | None) -> DataFrame:
         """One version of a target as a bucketed table (registered in the session catalog on demand)."""
@@ -114,47 +110,45 @@ class ParquetWarehouse:
         """The current version of a target (empty with the declared schema if never written)."""
         return self.read_version(spark, spec, self.current_version(spec.name))
 
-    def write_version(self, df: DataFrame, spec: TableSpec, run_id: str, base: Version | None) -> Version:
-        """Write ``df`` as the version after ``base``, bucketed by key; current once Spark commits it.
-
-        Every attempt gets a fresh directory; if the write fails, the directory this attempt made
-        is removed again, and the previous version stays current either way.
-        """
+    def _write_version(self, df: DataFrame, spec: TableSpec, run_id: str, base: Version | None) -> Version:
+        """Write ``df`` into a new directory, bucketed by key, as a candidate for the version after ``base``."""
         number = (base.number if base else 0) + 1
         name = f"v{number:08d}-{run_id}{new_run_id()[:6]}-b{self.buckets:04d}"
-        path = self._path("tables", spec.name, name)
         try:
             (
                 df.select(*spec.columns)
                 .write.format("parquet")
                 .bucketBy(self.buckets, spec.key)
                 .sortBy(spec.key)
-                .option("path", path)
+                .option("path", self._path("tables", spec.name, name))
                 .saveAsTable(f"`{self._table_name(spec.name, name)}`")
             )
         except Exception:
-            filesystem, base_path = self._fs()
-            leftover = f"{base_path}/tables/{spec.name}/{name}"
-            if filesystem.get_file_info(leftover).type == pafs.FileType.Directory:
-                filesystem.delete_dir(leftover)
+            self._discard(df.sparkSession, spec.name, name)
             raise
         return Version(number, name, self.buckets)
 
-    def publish(
-        self, spark: SparkSession, spec: TableSpec, merge: Callable[[DataFrame], DataFrame], run_id: str, attempts: int = 5
-    ) -> Version:
+    def _discard(self, spark: SparkSession, table: str, name: str) -> None:
+        """Remove a version directory that this run wrote and did not commit."""
+        spark.sql(f"DROP TABLE IF EXISTS `{self._table_name(table, name)}`")
+        filesystem, base_path = self._fs()
+        leftover = f"{base_path}/tables/{table}/{name}"
+        if filesystem.get_file_info(leftover).type == pafs.FileType.Directory:
+            filesystem.delete_dir(leftover)
+
+    def publish(self, spark: SparkSession, spec: TableSpec, merge: Callable[[DataFrame], DataFrame], run_id: str) -> Version:
         """Publish ``merge(current target)`` as a new version, all or nothing.
 
-        Optimistic concurrency: the current version is the greatest (number, name). If another run
-        committed a greater one meanwhile, this run re-applies its change on top of it (the upsert
-        is idempotent), so neither run's change is lost.
+        Each version number can be committed once. A run that finds its number taken drops what it
+        wrote and merges again on top of the version that won, so no run's change is lost. Every
+        such round means that another run got ahead, so they end.
         """
-        for _ in range(attempts):
+        while True:
             base = self.current_version(spec.name)
-            written = self.write_version(merge(self.read_version(spark, spec, base)), spec, run_id, base)
-            if self.current_version(spec.name) == written:
+            written = self._write_version(merge(self.read_version(spark, spec, base)), spec, run_id, base)
+            if create_once(spark, self._path("tables", spec.name, "commits", f"{written.number:08d}"), written.name):
                 return written
-        raise RuntimeError(f"could not publish {spec.name}: concurrent publishes kept superseding this run")
+            self._discard(spark, spec.name, written.name)
 
     def apply_batch(self, spark: SparkSession, spec: TableSpec, staged: DataFrame, run_id: str) -> Version:
         """Publish ``upsert(target, staged)`` (the staged batch's keys must already be checked)."""
@@ -164,7 +158,7 @@ class ParquetWarehouse:
 
     def initialise(self, df: DataFrame, spec: TableSpec, run_id: str | None = None) -> Version:
         """Write a first version of a target from existing rows (e.g. when adopting a warehouse)."""
-        return self.write_version(df, spec, run_id or new_run_id(), self.current_version(spec.name))
+        return self.publish(df.sparkSession, spec, lambda _: df, run_id or new_run_id())
 
     # -- staging ------------------------------------------------------------------------------
     def staging_path(self, table: str, run_id: str) -> str:

@@ -7,8 +7,11 @@ paths can be exercised in this repository's tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
 
 
 def resolve(root: str) -> tuple[pafs.FileSystem, str]:
@@ -43,3 +46,35 @@ def utc_wall(mtime: dt.datetime | None) -> dt.datetime | None:
     if mtime.tzinfo is not None:
         mtime = mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return mtime
+
+
+def create_once(spark: SparkSession, path: str, content: str) -> bool:
+    """Create a small file unless it exists, and say whether this call did it.
+
+    The content is written aside and then moved into place, so readers see all of it or no file. Of
+    several callers one wins: a hard link decides on local disks, elsewhere Hadoop's rename, which
+    HDFS refuses if the target exists. A store whose rename replaces files needs one writer.
+    """
+    filesystem, target = resolve(path)
+    draft = f"{target}.{uuid.uuid4().hex}"
+    if isinstance(filesystem, pafs.LocalFileSystem):
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(draft, "w", encoding="utf-8") as file:
+            file.write(content)
+        try:
+            os.link(draft, target)
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(draft)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    place, aside = hadoop.Path(spark_path(path)), hadoop.Path(f"{spark_path(path)}.{uuid.uuid4().hex}")
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = store.create(aside, False)
+    stream.write(bytearray(content.encode()))
+    stream.close()
+    if not store.exists(place) and store.rename(aside, place):
+        return True
+    store.delete(aside, False)
+    return False

@@ -57,8 +57,9 @@ def _sync_batch(bucket: str, store: Warehouse, options: sync.SyncOptions):
             if sync.is_recorded(spark, store, folder):
                 continue  # a replayed micro-batch or an already loaded folder: nothing to do
             run_id = new_run_id()
-            sync.load_folder(spark, bucket, folder, store, run_id, options)
-            sync.record_snapshot(spark, store, folder, options.run_now())
+            outcomes = sync.load_folder(spark, bucket, folder, store, run_id, options)
+            if options.record_on_failure or all(o.outcome == "loaded" for o in outcomes):
+                sync.record_snapshot(spark, store, folder, options.run_now())
 
     return handle
 

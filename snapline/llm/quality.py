@@ -94,7 +94,9 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, prior_b
     texts are average and are kept. Without any trusted document all are kept.
     """
     trusted = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.join(trusted, "doc_id", "left_semi").select("text")))
+    # The list of trusted ids grows with the corpus, so the texts are always joined with it by a shuffle.
+    texts = docs.select("doc_id", "text").join(trusted.hint("shuffle_merge"), "doc_id", "left_semi").select("text")
+    model = docs.sparkSession.sparkContext.broadcast(train(texts))
 
     def bits(texts: pa.Array) -> pa.Array:
         return pa.array([float(model.value[ngrams((t.as_py() or "").encode())].sum(dtype=np.float64)) for t in texts], pa.float64())

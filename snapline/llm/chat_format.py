@@ -59,7 +59,8 @@ def replies_from_turns(conversations: DataFrame) -> DataFrame:
 def _ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Tables ``(node, above)`` of ancestors 1, 2, 4, ... steps up, and each node's path to its root.
 
-    Every round joins the last table with itself, so a path of n messages takes log2(n) rounds. The
+    Every round joins the last table with itself, so a path of n messages takes log2(n) rounds; only
+    messages whose root is not reached yet take part. The
     path table ``(node, depth, total)`` lacks messages whose replies run in a circle.
     """
     most = nodes.count()
@@ -68,9 +69,9 @@ def _ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     while 2 ** (len(steps) - 1) <= most and not step.where("above IS NOT NULL").isEmpty():
         upper = step.select(F.col("node").alias("via"), F.col("above").alias("next"), F.col("depth").alias("more"), F.col("total").alias("rest"))
         step = saved(
-            step.join(upper, F.col("above") == F.col("via"), "left").select(
-                "node", F.col("next").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")
-            ),
+            step.where("above IS NOT NULL").join(upper, F.col("above") == F.col("via")).select(
+                "node", F.col("next").alias("above"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("total") + F.col("rest")).alias("total")
+            ).unionByName(step.where("above IS NULL")),
             "reply-steps",
         )
         steps.append(step)

@@ -90,7 +90,10 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     named = messages.select("tree_id", "message_id", "parent_id", "role", "text", "score", F.monotonically_increasing_id().alias("node"))
     named = saved(named, "messages")
     ids = named.where("message_id IS NOT NULL").groupBy(F.col("message_id").alias("named")).agg(F.min("node").alias("parent"))
-    nodes = saved(named.join(ids, F.col("parent_id") == F.col("named"), "left").select("node", "parent", "tree_id", "message_id", "score"), "replies")
+    replies = named.where("parent_id IS NOT NULL").join(ids, F.col("parent_id") == F.col("named"), "left")
+    roots = named.where("parent_id IS NULL").withColumn("parent", F.lit(None).cast("long"))  # in a join they would all meet in one task
+    columns = ["node", "parent", "tree_id", "message_id", "score"]
+    nodes = saved(replies.select(columns).unionByName(roots.select(columns)), "replies")
     steps, paths = _ancestors(nodes)
     answered = nodes.select(F.col("parent").alias("node")).where("node IS NOT NULL").distinct()
     leaves = nodes.join(answered, "node", "left_anti").join(paths, "node")

@@ -6,6 +6,8 @@ reports are checked against exact counts by tolerance instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,6 +143,55 @@ WHERE c.invoice_id IS NOT NULL
   AND (c.amount IS NULL OR t.line_items_amount IS NULL OR c.amount <> t.line_items_amount)"""
 
 
+def failed_payment_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed charges of the latest delivery, and when the customer paid successfully within a week."""
+    (charges,) = _latest(spark, tables_dir, "charges")
+    return payments.failed_payment_recovery(charges)
+
+
+FAILED_PAYMENT_RECOVERY_SQL = f"""WITH {BUCKET_CTES},
+c AS (SELECT * FROM {_in_latest("charges")} x WHERE customer_id IS NOT NULL AND created IS NOT NULL),
+f AS (SELECT row_number() OVER () AS n, * FROM c WHERE status = 'failed')
+SELECT any_value(f.id) AS charge_id, any_value(f.customer_id) AS customer_id, any_value(f.amount) AS amount,
+       any_value(f.created) AS failed_at, min(s.created) AS recovered_at
+FROM f LEFT JOIN c s ON s.status = 'succeeded' AND s.customer_id = f.customer_id
+  AND s.created > f.created AND s.created <= f.created + INTERVAL 168 HOUR
+GROUP BY f.n"""
+
+
+def subscription_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly change of billed subscription revenue by cause, up to the month of the latest delivery."""
+    folder = lake.latest_delivery(spark, tables_dir)
+    charges, items = (lake.delivery(spark, tables_dir, t, folder) for t in ("charges", "invoice_line_items"))
+    last_month = dt.date(int(folder[:4]), int(folder[4:6]), 1) if folder else dt.date.min
+    moved = payments.subscription_movements(charges, items, last_month)
+    order = ["opening", "new", "expansion", "contraction", "churned", "closing"]
+    return moved.select("month", "currency", *[f"{name}_amount" for name in order])
+
+
+SUBSCRIPTION_REVENUE_MOVEMENTS_SQL = f"""WITH {BUCKET_CTES},
+payer AS (SELECT invoice_id, min(customer_id) AS customer_id FROM {_in_latest("charges")} c
+          WHERE customer_id IS NOT NULL GROUP BY invoice_id),
+billed AS (SELECT customer_id, currency, CAST(date_trunc('month', period_start) AS DATE) AS month, sum(amount) AS amount
+           FROM {_in_latest("invoice_line_items")} li JOIN payer USING (invoice_id)
+           WHERE type = 'subscription' AND amount IS NOT NULL AND period_start IS NOT NULL GROUP BY ALL),
+months AS (SELECT customer_id, currency, month FROM billed
+           UNION SELECT customer_id, currency, CAST(month + INTERVAL 1 MONTH AS DATE) FROM billed),
+m AS (SELECT months.month, months.currency, coalesce(a.amount, 0) AS r, coalesce(b.amount, 0) AS p
+      FROM months
+      LEFT JOIN billed a ON a.customer_id = months.customer_id AND a.currency IS NOT DISTINCT FROM months.currency
+        AND a.month = months.month
+      LEFT JOIN billed b ON b.customer_id = months.customer_id AND b.currency IS NOT DISTINCT FROM months.currency
+        AND b.month + INTERVAL 1 MONTH = months.month)
+SELECT month, currency, CAST(sum(p) AS BIGINT) AS opening_amount,
+       CAST(coalesce(sum(r) FILTER (p = 0), 0) AS BIGINT) AS new_amount,
+       CAST(coalesce(sum(r - p) FILTER (r <> 0 AND p <> 0 AND r > p), 0) AS BIGINT) AS expansion_amount,
+       CAST(coalesce(sum(p - r) FILTER (r <> 0 AND p <> 0 AND r < p), 0) AS BIGINT) AS contraction_amount,
+       CAST(coalesce(sum(p) FILTER (r = 0), 0) AS BIGINT) AS churned_amount,
+       CAST(sum(r) AS BIGINT) AS closing_amount
+FROM m WHERE month <= (SELECT CAST(strptime(folder[1:6], '%Y%m') AS DATE) FROM latest) GROUP BY month, currency"""
+
+
 def customer_email_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail keys (trimmed, lower-cased) shared by different customers."""
     (customers,) = _latest(spark, tables_dir, "customers")

@@ -1,7 +1,7 @@
 """Command line for schedulers: ``python -m snapline <command> ...``.
 
 Commands: ``sync`` (load the newest complete delivery), ``backfill`` (load every unloaded complete
-delivery), ``plan`` (dry run), and ``export-catalog`` (write a session-catalog database's columns as
+delivery), ``plan`` (dry run), ``create-tables`` (a database's schema, targets and ledger), and ``export-catalog`` (write a session-catalog database's columns as
 CSV). Each prints its report; ``sync`` exits non-zero when a table failed.
 """
 
@@ -36,16 +36,19 @@ def _print(report) -> None:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="snapline", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("sync", "backfill", "plan"):
+    for name in ("sync", "backfill", "plan", "create-tables"):
         p = sub.add_parser(name)
-        p.add_argument("--bucket", required=True, help="root URI of the export bucket")
         target = p.add_mutually_exclusive_group(required=True)
-        target.add_argument("--warehouse", help="root URI of the Parquet warehouse")
+        if name != "create-tables":
+            p.add_argument("--bucket", required=True, help="root URI of the export bucket")
+            target.add_argument("--warehouse", help="root URI of the Parquet warehouse")
         target.add_argument("--jdbc-url", help="JDBC URL of a relational warehouse (targets, staging, ledger)")
         p.add_argument("--jdbc-schema", default="finance", help="schema holding the tables in the database")
         p.add_argument("--dialect", default="postgresql", choices=["postgresql", "derby"])
         p.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
                        help="connection property, e.g. user=loader (repeatable)")
+        if name == "create-tables":
+            continue
         p.add_argument("--buckets", type=int, default=8, help="hash buckets per target table")
         p.add_argument("--today", help="retention day, YYYY-MM-DD (default: UTC today)")
         p.add_argument("--now", help="load time recorded in the ledger (default: UTC now)")
@@ -70,14 +73,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     from snapline.plans import sync
     from snapline.sinks.parquet_store import ParquetWarehouse
+    from snapline.specs import TABLE_SPECS
 
-    if args.warehouse:
+    if getattr(args, "warehouse", None):
         store = ParquetWarehouse(args.warehouse, buckets=args.buckets)
     else:
         from snapline.sinks.jdbc_store import JdbcWarehouse
 
         props = dict(kv.split("=", 1) for kv in args.jdbc_property)
         store = JdbcWarehouse(args.jdbc_url, schema=args.jdbc_schema, dialect=args.dialect, properties=props)
+    if args.command == "create-tables":
+        store.create_tables(spark, list(TABLE_SPECS.values()))
+        return 0
     options = _options(args)
     if args.command == "plan":
         _print(sync.dry_run_plan(spark, args.bucket, store, options))

@@ -84,11 +84,13 @@ def _read_footers(root: str):
             for rel in batch.column("file").to_pylist():
                 meta = pq.read_metadata(f"{base}/{rel}", filesystem=filesystem)
                 schema = meta.schema.to_arrow_schema()
+                stored = [meta.schema.column(i) for i in range(len(meta.schema))]
+                instants = {c.path for c in stored if c.physical_type == "INT96"}
                 for i, field in enumerate(schema):
                     out["file"].append(rel)
                     out["position"].append(i + 1)
                     out["column_name"].append(field.name)
-                    out["data_type"].append(arrow_type_name(field.type))
+                    out["data_type"].append("timestamp" if field.name in instants else arrow_type_name(field.type))
                     out["num_rows"].append(meta.num_rows)
             yield pa.RecordBatch.from_pydict(
                 out,
@@ -139,6 +141,9 @@ def scan_snapshot_table(spark: SparkSession, root: str, folder: str, table: str,
 
 _INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
 
+#: Text that gives a whole timestamp: date, time to the second and up to six digits after it, no zone.
+FULL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6}0*)?$"
+
 
 def _exact_cast(column: str, source_type: str, target: T.DataType) -> Column:
     """Cast of a column to a declared type that fails on any value it cannot convert without loss."""
@@ -163,6 +168,15 @@ def _exact_cast(column: str, source_type: str, target: T.DataType) -> Column:
         return F.when(c.isNull() | c.isin(0, 1), c == 1).otherwise(
             F.raise_error(F.concat(F.lit(f"value of {column} is not a boolean: "), c.cast("string")))
         )
+    if isinstance(target, T.TimestampNTZType) and source_type == "timestamp":
+        # Instants become UTC wall times, whatever the session's zone.
+        return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{column}`), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    if isinstance(target, T.TimestampNTZType) and source_type == "string":
+        # A cast alone would fill in a missing month or time and drop a zone or further digits.
+        converted = F.when(c.rlike(FULL_TIMESTAMP), c.try_cast(target))
+        return F.when(c.isNull() | converted.isNotNull(), converted).otherwise(
+            F.raise_error(F.concat(F.lit(f"value of {column} is not a full timestamp without zone: "), c))
+        )
     # Everything else: a value that does not convert fails the read, whatever the session's ANSI mode.
     converted = c.try_cast(target)
     return F.when(c.isNull() | converted.isNotNull(), converted).otherwise(

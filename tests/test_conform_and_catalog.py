@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from snapline.operators import catalog
@@ -44,8 +45,10 @@ def test_unconvertible_text_fails_the_table(spark, workdir, amount):
         read_conformed(spark, workdir, "2024013006", "charges", spec_for("charges")).collect()
 
 
-def test_bad_timestamp_fails(spark, workdir):
-    write(workdir, "2024013006/livemode/charges/a.parquet", [_text_row("ch_1", created="30/01/2024")], TEXT)
+@pytest.mark.parametrize("created", ["30/01/2024", "2024", "2024-01-30", "2024-01-30 06:00:00+05:00", "2024-01-30 06:00:00Z",
+                                     "2024-01-30 06:00:00.123456789", "2024-02-30 06:00:00"])
+def test_timestamp_text_that_is_not_exact_fails(spark, workdir, created):
+    write(workdir, "2024013006/livemode/charges/a.parquet", [_text_row("ch_1", created=created)], TEXT)
     with pytest.raises(Exception):
         read_conformed(spark, workdir, "2024013006", "charges", spec_for("charges")).collect()
 
@@ -156,3 +159,20 @@ def test_integer_text_beyond_64_bits_fails(spark, workdir):
     write(workdir, "2024013006/livemode/charges/a.parquet", [_text_row("ch_1", str(2**63))], TEXT)
     with pytest.raises(Exception):
         read_conformed(spark, workdir, "2024013006", "charges", spec_for("charges")).collect()
+
+
+@pytest.mark.parametrize("how", ["instant", "int96"])
+def test_instants_become_utc_wall_times_in_any_session_zone(spark, workdir, how):
+    at = dt.datetime(2024, 11, 3, 5, 30, 0, 7)  # falls into the hour that New York repeats
+    zone = "UTC" if how == "instant" else None
+    charges = pa.table({"id": ["ch_1"], "status": ["s"], "invoice_id": ["in"], "created": pa.array([at], pa.timestamp("us", zone)), "currency": ["usd"], "amount": [1]})
+    folder = os.path.join(workdir, "2024110306/livemode/charges")
+    os.makedirs(folder)
+    pq.write_table(charges, f"{folder}/a.parquet", use_deprecated_int96_timestamps=how == "int96")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = read_conformed(spark, workdir, "2024110306", "charges", spec_for("charges")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got[0]["created"] == at

@@ -97,13 +97,35 @@ def test_sync_into_derby(spark, workdir):
     assert sync.sync_latest_snapshot(spark, bucket, store, options).status == "already_processed"
 
 
+def test_database_set_up_can_be_repeated_and_runs_stage_apart(spark):
+    store = JdbcWarehouse(f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true")
+    spec = spec_for("products")
+    store.create_tables(spark, [spec])
+    row = lambda i: spark.createDataFrame([(i, "name " + i)], spec.schema)
+    store.apply_batch(spark, spec, row("a"), "run1")
+    store.create_tables(spark, list(TABLE_SPECS.values()))
+    assert store.read_table(spark, "customers").count() == 0
+
+    append = store.append
+
+    def append_while_another_run_loads(df, name):
+        store.append = append
+        append(df, name)
+        store.apply_batch(spark, spec, row("c"), "run3")
+
+    store.append = append_while_another_run_loads
+    store.apply_batch(spark, spec, row("b"), "run2")
+    assert sorted(r["id"] for r in store.read(spark, spec).collect()) == ["a", "b", "c"]
+
+
 def test_command_line_into_derby(spark, workdir, capsys):
     from snapline.__main__ import main
 
     bucket = os.path.join(workdir, "bucket")
     delivery(bucket, "2024013006", basic_tables())
     url = f"jdbc:derby:memory:cli{uuid.uuid4().hex[:8]};create=true"
-    JdbcWarehouse(url).create_tables(spark, list(TABLE_SPECS.values()))
+    for _ in range(2):
+        assert main(["create-tables", "--jdbc-url", url, "--dialect", "derby"], spark) == 0
     args = ["sync", "--bucket", bucket, "--jdbc-url", url, "--dialect", "derby", "--today", "2024-01-30",
             "--now", "2024-01-30T12:00:00"]
     assert main(args, spark) == 0

@@ -1,70 +1,42 @@
-"""Lines that a document shares with an earlier one, found by aligning the two."""
+"""Lines that a document shares with earlier ones, found by blocks of lines that both have."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapline.llm.scratch import saved
 
+#: An odd number whose powers, modulo 2 ** 64, give each place in a block its own factor, and its inverse.
+FACTOR = 0x9E3779B97F4A7C1B
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
-def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of ``pairs``, sorted by the first number, in which the second grows too."""
-    tails, ends, before = [], [], [0] * len(pairs)
-    for i, (_, value) in enumerate(pairs):
-        place = bisect_left(tails, value)
-        tails[place : place + 1], ends[place : place + 1] = [value], [i]
-        before[i] = ends[place - 1] if place else -1
-    chain, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        chain.append(pairs[i])
-        i = before[i]
-    return chain[::-1]
 
+def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of a number, modulo 2 ** 64."""
+    found = np.full(count, base, np.uint64)
+    found[:1] = 1
+    return np.multiply.accumulate(found)
 
-def patience(first: list[int], second: list[int]) -> list[tuple[int, int]]:
-    """Pairs of equal elements that a patience diff of two sequences aligns, in order.
 
-    Equal ends are aligned first. Between them, elements that occur once in both sequences are the
-    fixed points; the stretches between those are aligned in the same way.
+def blocks(lines: np.ndarray, weights: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of the shortest blocks of lines that weigh ``least``, from and up to each line.
+
+    Any block that weighs as much is covered by those of them that lie in it. So two texts share such
+    a block exactly where they share these.
     """
-    aligned, todo = [], [(0, len(first), 0, len(second))]
-    while todo:
-        a, b, c, d = todo.pop()
-        while a < b and c < d and first[a] == second[c]:
-            aligned.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and first[b - 1] == second[d - 1]:
-            b, d = b - 1, d - 1
-            aligned.append((b, d))
-        if a == b or c == d:
-            continue
-        in_first, in_second = Counter(first[a:b]), Counter(second[c:d])
-        once = {v: i for i, v in enumerate(first[a:b], a) if in_first[v] == 1 == in_second.get(v)}
-        fixed = _increasing(sorted((once[v], i) for i, v in enumerate(second[c:d], c) if v in once))
-        for (i, j), (k, m) in zip([(a - 1, c - 1), *fixed], [*fixed, (b, d)]):
-            if fixed:
-                todo.append((i + 1, k, j + 1, m))
-        aligned += fixed
-    return sorted(aligned)
-
-
-def repeated_lines(earlier: list[int], later: list[int]) -> list[int]:
-    """Places in ``later`` of aligned blocks that hold a telling line (an odd number)."""
-    found, block, last = [], [], None
-    for pair in [*patience(earlier, later), None]:
-        if block and (pair is None or pair != (last[0] + 1, last[1] + 1)):
-            if any(later[place] % 2 for place in block):
-                found += block
-            block = []
-        if pair is not None:
-            block.append(pair[1])
-        last = pair
-    return found
+    total = np.concatenate(([0], np.cumsum(weights, dtype=np.int64)))
+    edges = np.arange(len(total))
+    ends = np.searchsorted(total, total + least)
+    starts = np.searchsorted(total, total - least, "right") - 1
+    spans = np.concatenate((np.stack((edges, ends), 1)[ends < len(total)], np.stack((starts, edges), 1)[starts >= 0]))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * powers(FACTOR, len(lines)), dtype=np.uint64)))
+    start, end = spans.T
+    return start, end, ((sums[end] - sums[start]) * powers(INVERSE, len(total))[start]).astype(np.int64)
 
 
 def shared_lines(docs: DataFrame, telling_words: int = 5) -> DataFrame:
@@ -72,38 +44,38 @@ def shared_lines(docs: DataFrame, telling_words: int = 5) -> DataFrame:
 
     ``repeats`` has an element for each line of the text, true for a repeated one. ``content`` is a
     hash of the text, since ids may repeat. A line tells documents apart when it has at least
-    ``telling_words`` words and occurs once in its document. Each such line of a document leads to the
-    earliest document that has it, by ``doc_id``, however many have it, so a line in n documents makes
-    n - 1 pairs. Each pair is aligned, and blocks of aligned lines with a telling one count as repeats.
+    ``telling_words`` words. Every block of lines with a telling one that any document with a smaller
+    ``doc_id`` has too counts as repeated, wherever and however often either has it. Only the smallest
+    id of each block is looked up, so a block in n documents makes n rows, not a row for each pair.
     """
     spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    number = lambda line: F.shiftleft(F.xxhash64(line), 1) + F.when(spaces(line) >= telling_words - 1, 1).otherwise(0)
+    weight = lambda line: F.when(spaces(line) >= telling_words - 1, telling_words).otherwise(0)
+    split = F.split("text", "\n")
     numbered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"), F.transform(F.split("text", "\n"), number).alias("lines")
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"), F.transform(split, lambda line: F.xxhash64(line)).alias("lines"), F.transform(split, weight).alias("weights")
     )
     texts = saved(numbered.dropDuplicates(["id", "content"]), "lines")
-    lines = texts.select("id", "content", F.explode("lines").alias("line")).where("line % 2 != 0")
-    telling = saved(lines.groupBy("id", "content", "line").count().where("count = 1").drop("count"), "telling-lines")
-    owners = telling.groupBy("line").agg(F.min(F.struct("id", "content")).alias("owner"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    pairs = telling.join(owners, "line").where("id > owner.id").select("id", "content", "owner.id", "owner.content").toDF("id", "content", "first_id", "first_content").distinct()
-    earlier = texts.toDF("first_id", "first_content", "first_lines")
-    both = pairs.join(earlier, ["first_id", "first_content"]).join(texts, ["id", "content"])
-
-    def align(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array([repeated_lines(a, b) for a, b in zip(first.to_pylist(), second.to_pylist())], pa.list_(pa.int32()))
-
-    def flags(places: pa.Array, sizes: pa.Array) -> pa.Array:
-        rows = []
-        for found, size in zip(places.to_pylist(), sizes.to_pylist()):
-            row = [False] * size
-            for place in found:
-                row[place] = True
-            rows.append(row)
-        return pa.array(rows, pa.list_(pa.bool_()))
-
-    places = both.select("id", "content", F.size("lines").alias("size"), F.arrow_udf(align, "array<int>")("first_lines", "lines").alias("places"))
-    found = places.where(F.size("places") > 0).groupBy("id", "content", "size").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return found.select("id", "content", F.arrow_udf(flags, "array<boolean>")("places", "size").alias("repeats"))
+
+    def rows(column: pa.Array) -> list[np.ndarray]:
+        values, ends = column.flatten().to_numpy(zero_copy_only=False), list(accumulate(column.value_lengths().to_pylist(), initial=0))
+        return [values[a:b] for a, b in zip(ends, ends[1:])]
+
+    def hashes(lines: pa.Array, weights: pa.Array) -> pa.Array:
+        return pa.array([np.unique(blocks(*row, telling_words)[2]) for row in zip(rows(lines), rows(weights))], pa.list_(pa.int64()))
+
+    def flags(lines: pa.Array, weights: pa.Array, shared: pa.Array) -> pa.Array:
+        found = []
+        for numbers, weighed, known in zip(rows(lines), rows(weights), rows(shared)):
+            start, end, block = blocks(numbers, weighed, telling_words)
+            held = np.isin(block, known)
+            change = np.bincount(start[held], minlength=len(numbers) + 1) - np.bincount(end[held], minlength=len(numbers) + 1)
+            found.append(np.cumsum(change)[:-1] > 0)
+        return pa.array(found, pa.list_(pa.bool_()))
+
+    held = saved(texts.select("id", "content", F.explode(F.arrow_udf(hashes, "array<bigint>")("lines", "weights")).alias("block")), "blocks")
+    first = held.groupBy("block").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    shared = held.join(first, "block").where("id > first_id").groupBy("id", "content").agg(F.collect_list("block").alias("shared"))
+    return texts.join(shared, ["id", "content"]).select("id", "content", F.arrow_udf(flags, "array<boolean>")("lines", "weights", "shared").alias("repeats"))
 
 
 def without_shared_lines(docs: DataFrame, telling_words: int = 5) -> DataFrame:

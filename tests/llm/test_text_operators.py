@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import alignment
 import numpy as np
 
 from snapline.llm import decontaminate, line_dedup, passage_dedup, quality
@@ -43,10 +44,10 @@ def test_removed_passages_match_a_comparison_of_all_windows(spark):
 
 
 def test_patience_aligns_common_lines_in_order():
-    assert line_dedup.patience([1, 2, 3, 4], [1, 2, 3, 4]) == [(0, 0), (1, 1), (2, 2), (3, 3)]
-    assert line_dedup.patience([9, 1, 2, 3, 8], [7, 7, 1, 2, 3, 6]) == [(1, 2), (2, 3), (3, 4)]
-    assert line_dedup.patience([1, 5, 2, 6], [2, 7, 1]) in ([(0, 2)], [(2, 0)])
-    assert line_dedup.patience([], [1]) == []
+    assert alignment.patience([1, 2, 3, 4], [1, 2, 3, 4]) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    assert alignment.patience([9, 1, 2, 3, 8], [7, 7, 1, 2, 3, 6]) == [(1, 2), (2, 3), (3, 4)]
+    assert alignment.patience([1, 5, 2, 6], [2, 7, 1]) in ([(0, 2)], [(2, 0)])
+    assert alignment.patience([], [1]) == []
 
 
 def test_lines_of_earlier_documents_go(spark):
@@ -65,6 +66,14 @@ def test_lines_of_earlier_documents_go(spark):
     assert line_dedup.without_shared_lines(docs.limit(0)).collect() == []
 
 
+def test_lines_that_a_document_holds_twice_go(spark):
+    header, body = "a header of exactly six words", "this text has a line of its own"
+    rows = [(1, f"{header}\n{body}\n{header}"), (2, f"{header}\nnew\n{header}\nother\n{header}"), (3, "\n".join([header, header, body, body])), (4, f"{header}\n{header}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.without_shared_lines(docs).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("new\nother", 3), 3: ("", 4), 4: ("", 2)}
+
+
 def test_tiles_cover_reordered_parts():
     item = list(range(1, 21))
     assert sorted(decontaminate.tiles(item, [*item[10:], 99, *item[:10]], 5)) == [(0, 11, 10), (10, 0, 10)]

@@ -74,6 +74,21 @@ def test_lines_that_a_document_holds_twice_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("new\nother", 3), 3: ("", 4), 4: ("", 2)}
 
 
+def test_lines_are_compared_with_every_earlier_document(spark):
+    rng = random.Random(4)
+    line = lambda number: f"line {number} has five words" if number % 2 else f"short {number}"
+    texts = [[rng.randrange(9) for _ in range(rng.randint(1, 7))] for _ in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(map(line, text))) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r["id"]: {place for place, repeated in enumerate(r["repeats"]) if repeated} for r in line_dedup.shared_lines(docs).collect()}
+    parts = lambda text: {(a, b): tuple(text[a:b]) for a in range(len(text)) for b in range(a + 1, len(text) + 1)}
+    known = set()
+    for i, text in enumerate(texts):
+        shared = [range(*span) for span, part in parts(text).items() if part in known and any(number % 2 for number in part)]
+        assert got.get(i, set()) == set().union(*shared)
+        assert all(got.get(i, set()).issuperset(alignment.repeated_lines(earlier, text)) for earlier in texts[:i])
+        known.update(parts(text).values())
+
+
 def test_tiles_cover_reordered_parts():
     item = list(range(1, 21))
     assert sorted(decontaminate.tiles(item, [*item[10:], 99, *item[:10]], 5)) == [(0, 11, 10), (10, 0, 10)]

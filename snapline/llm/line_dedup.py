@@ -14,6 +14,10 @@ from snapline.llm.scratch import saved
 #: An odd number whose powers, modulo 2 ** 64, give each place in a block its own factor, and its inverse.
 FACTOR = 0x9E3779B97F4A7C1B
 INVERSE = pow(FACTOR, -1, 1 << 64)
+#: Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which have no spaces between words.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+#: A word: up to twelve characters without a space, or up to two of a script that has none.
+WORD = rf"(?:[^\s{UNSPACED}]{{1,12}}+|[{UNSPACED}]{{1,2}}+)"
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -43,13 +47,14 @@ def shared_lines(docs: DataFrame, telling_words: int = 5) -> DataFrame:
     """``(id, content, repeats)``: for documents that repeat lines of earlier ones, which lines they are.
 
     ``repeats`` has an element for each line of the text, true for a repeated one. ``content`` is a
-    hash of the text, since ids may repeat. A line tells documents apart when it has at least
-    ``telling_words`` words. Every block of lines with a telling one that any document with a smaller
-    ``doc_id`` has too counts as repeated, wherever and however often either has it. Only the smallest
-    id of each block is looked up, so a block in n documents makes n rows, not a row for each pair.
+    hash of the text, since ids may repeat. A block of lines, or a single one, tells documents apart
+    when it has at least ``telling_words`` words; see :data:`WORD`. Every such block that any document
+    with a smaller ``doc_id`` has too counts as repeated, wherever and however often either has it. Only
+    the smallest id of each block is looked up, so a block in n documents makes n rows, not one a pair.
     """
-    spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    weight = lambda line: F.when(spaces(line) >= telling_words - 1, telling_words).otherwise(0)
+    # Words beyond the number that tells don't matter, and most lines are longer than that.
+    enough = F.lit(rf"^\s*+(?:{WORD}\s*+){{{telling_words}}}")
+    weight = lambda line: F.when(F.rlike(line, enough), telling_words).otherwise(F.regexp_count(line, F.lit(WORD)))
     split = F.split("text", "\n")
     numbered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"), F.transform(split, lambda line: F.xxhash64(line)).alias("lines"), F.transform(split, weight).alias("weights")

@@ -89,6 +89,13 @@ def test_lines_are_compared_with_every_earlier_document(spark):
         known.update(parts(text).values())
 
 
+def test_lines_without_spaces_and_lists_of_short_lines_go(spark):
+    texts = ["我们今天去公园散步然后回家", "name\tstreet\ttown\tcountry\tphone", "Home\nNews\nShop\nHelp\nLogin", "สวัสดีครับยินดีต้อนรับ"]
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate((f"{text}\nnew" for text in texts), 10), (20, "News\nShop\n\n\n\nHelp")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_shared_lines(docs).collect()}
+    assert got == {**dict(enumerate(texts)), 10: "new", 11: "new", 12: "new", 13: "new", 20: "News\nShop\n\n\n\nHelp"}
+
+
 def test_tiles_cover_reordered_parts():
     item = list(range(1, 21))
     assert sorted(decontaminate.tiles(item, [*item[10:], 99, *item[:10]], 5)) == [(0, 11, 10), (10, 0, 10)]

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, passage_dedup, quality, secret_scan, simhash_dedup, warc
+from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, passage_dedup, quality, secret_scan, simhash_dedup, turn_repair, warc
+from snapline.llm.arrow_rows import by_rows
 from snapline.llm.scratch import scratch_path
 from snapline.session import checkpoint_dir
 
@@ -113,3 +117,42 @@ def _read_back(formatted: pa.Array, loss_spans: pa.Array) -> pa.Array:
 
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def repair_reports(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired ``turns`` for every ``conv_id`` of ``conversations``.
+
+    A conversation without turns has no faults, no edits and the digest of an empty text.
+    """
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    schema = StructType.fromDDL(f"id {kind}, {', '.join(f'{c} long' for c in counts)}, audit string, repaired_sha256 string")
+    found = turn_repair.repair(turns).mapInArrow(by_rows(_repair_reports, schema), schema)
+    ids = conversations.select("conv_id").distinct()
+    filled = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts]
+    return ids.join(found, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        "conv_id", *filled, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.lit(_sha256(""))).alias("repaired_sha256")
+    )
+
+
+def _repair_reports(edited: Iterator[tuple]) -> Iterator[tuple]:
+    prices = {"K": 0, "R": turn_repair.RETYPE, "D": turn_repair.DELETE, "I": turn_repair.INSERT}
+    for conv_id, turns in groupby(edited, lambda row: row[0]):
+        faults = dict.fromkeys(("blank", "duplicate", "truncated"), 0)
+        numbers, first, last, illegal, cost, initial = 0, None, None, 0, 0, None
+        audit, digest, separator = [], hashlib.sha256(), ""
+        for _, _, edit, fault, turn, old_role, role, text in turns:
+            audit.append(edit)
+            cost += prices[edit]
+            if edit != "I":
+                before, initial = initial, (old_role or "")[:1]
+                illegal += before is not None and before + initial not in ("su", "ua", "au")
+                if turn is not None and turn != last:
+                    numbers, first, last = numbers + 1, turn if first is None else first, turn
+            if fault:
+                faults[fault] += 1
+                cost += turn_repair.TRUNCATED * (fault == "truncated" and edit != "D")
+            if edit != "D":
+                digest.update(f"{separator}{role}:{text}".encode())
+                separator = "\n"
+        yield conv_id, last - first + 1 - numbers if numbers else 0, *faults.values(), illegal, cost, "".join(audit), digest.hexdigest()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, passage_dedup, quality, secret_scan, simhash_dedup, turn_repair, warc
+from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, passage_dedup, quality, secret_scan, simhash_dedup, turn_repair, warc, whitening
 from snapline.llm.arrow_rows import by_rows
 from snapline.llm.scratch import scratch_path
 from snapline.session import checkpoint_dir
@@ -96,6 +96,17 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "leak.item_id", "leak.coverage")
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened components, one a row, with the fit's size, shares of variance and error."""
+    rows, fitted, error = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    count, explained = (fitted.count, fitted.explained) if fitted else (0, [])
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "place").alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats conversations and reports, per conversation, what can be read back from the formatted text."""
     checkpoint_dir(conversations.sparkSession)

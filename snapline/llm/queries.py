@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, passage_dedup, quality, secret_scan, simhash_dedup, turn_repair, warc, whitening
+from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, page_text, passage_dedup, quality, secret_scan, simhash_dedup, turn_repair, warc, whitening
 from snapline.llm.arrow_rows import by_rows
 from snapline.llm.scratch import scratch_path
 from snapline.session import checkpoint_dir
@@ -96,6 +96,12 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "leak.item_id", "leak.coverage")
 
 
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each page."""
+    rows = page_text.main_text(_table(spark, tables_dir, "pages"))
+    return rows.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's first 16 whitened components, one a row, with the fit's size, shares of variance and error."""
     rows, fitted, error = whitening.whiten(_table(spark, tables_dir, "embeddings"))

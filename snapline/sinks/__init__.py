@@ -16,7 +16,7 @@ class Warehouse(Protocol):
 
     def stage(self, spark: SparkSession, batch: DataFrame, spec: TableSpec, run_id: str) -> DataFrame: ...
 
-    def apply_batch(self, spark: SparkSession, spec: TableSpec, staged: DataFrame, run_id: str) -> object: ...
+    def apply_batch(self, spark: SparkSession, spec: TableSpec, staged: DataFrame, run_id: str, load: str | None = None) -> object: ...
 
     def clear_staging(self, table: str, run_id: str) -> None: ...
 

@@ -48,16 +48,21 @@ def utc_wall(mtime: dt.datetime | None) -> dt.datetime | None:
     return mtime
 
 
+#: Option, and capability of a path, to create a file only if there is none when it is closed.
+CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
+#: File systems whose rename fails if the target exists.
+RENAME_NEVER_REPLACES = frozenset(["hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss"])
+
+
 def create_once(spark: SparkSession, path: str, content: str) -> bool:
     """Create a small file unless it exists, and say whether this call did it.
 
-    The content is written aside and then moved into place, so readers see all of it or no file. Of
-    several callers one wins: a hard link decides on local disks, elsewhere Hadoop's rename, which
-    HDFS refuses if the target exists. A store whose rename replaces files needs one writer.
+    Readers see all of the content or no file, and of several callers exactly one wins.
     """
     filesystem, target = resolve(path)
-    draft = f"{target}.{uuid.uuid4().hex}"
     if isinstance(filesystem, pafs.LocalFileSystem):
+        draft = f"{target}.{uuid.uuid4().hex}"
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(draft, "w", encoding="utf-8") as file:
             file.write(content)
@@ -69,12 +74,46 @@ def create_once(spark: SparkSession, path: str, content: str) -> bool:
         finally:
             os.remove(draft)
     hadoop = spark._jvm.org.apache.hadoop.fs
-    place, aside = hadoop.Path(spark_path(path)), hadoop.Path(f"{spark_path(path)}.{uuid.uuid4().hex}")
-    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = store.create(aside, False)
-    stream.write(bytearray(content.encode()))
+    place, draft = hadoop.Path(spark_path(path)), hadoop.Path(f"{spark_path(path)}.{uuid.uuid4().hex}")
+    return create_on_store(place.getFileSystem(spark._jsc.hadoopConfiguration()), place, draft, content.encode())
+
+
+def create_on_store(store, place, draft, content: bytes) -> bool:
+    """:func:`create_once` on a Hadoop ``FileSystem``; contents of different callers must differ.
+
+    Object stores show a file once it is closed, and can refuse that if there is one by then. Their rename
+    would replace it, so it is only used where it can't: there the content is written aside and moved.
+    """
+    if store.hasPathCapability(place, CREATE_IF_ABSENT):
+        try:
+            stream = store.createFile(place).create().recursive().must(CREATE_IF_ABSENT, "true").build()
+            stream.write(bytearray(content))
+            stream.close()
+            return True
+        except Exception:
+            if not store.exists(place):
+                raise
+            # A repeated request is refused because of the first one's file, if only its answer was lost.
+            return _content(store, place, len(content) + 1) == content
+    if store.getScheme() not in RENAME_NEVER_REPLACES:
+        raise NotImplementedError(f"{store.getScheme()} can't create a file only if there is none; S3 needs the client of Hadoop 3.4.2 or later")
+    stream = store.create(draft, False)
+    stream.write(bytearray(content))
     stream.close()
-    if not store.exists(place) and store.rename(aside, place):
+    if not store.exists(place) and store.rename(draft, place):
         return True
-    store.delete(aside, False)
+    store.delete(draft, False)
+    if not store.exists(place):
+        raise OSError(f"could not move a file to {place}")
     return False
+
+
+def _content(store, place, most: int) -> bytes:
+    """The first bytes of a file."""
+    stream, found = store.open(place), bytearray()
+    try:
+        while len(found) < most and (byte := stream.read()) >= 0:
+            found.append(byte)
+    finally:
+        stream.close()
+    return bytes(found)

@@ -18,6 +18,7 @@ from snapline.plans import sync
 from snapline.session import start_with_state_partitions
 from snapline.sinks import Warehouse
 from snapline.sinks.parquet_store import new_run_id
+from snapline.sources.snapshot_scan import SnapshotTableError
 
 
 def completion_markers(objects: DataFrame, mode: str = LIVE_MODE, marker: str = MARKER_NAME) -> DataFrame:
@@ -51,15 +52,15 @@ def start_complete_snapshots(
 def _sync_batch(bucket: str, store: Warehouse, options: sync.SyncOptions):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # One row per completed folder of this micro-batch reaches the driver, in arrival order.
-        arrived = [r["folder"] for r in batch.orderBy("marker_time", "folder").select("folder").collect()]
-        for folder in arrived:
+        # One row per completed folder of this micro-batch reaches the driver.
+        for folder in [r["folder"] for r in batch.orderBy("folder").select("folder").collect()]:
             if sync.is_recorded(spark, store, folder):
                 continue  # a replayed micro-batch or an already loaded folder: nothing to do
-            run_id = new_run_id()
-            outcomes = sync.load_folder(spark, bucket, folder, store, run_id, options)
-            if options.record_on_failure or all(o.outcome == "loaded" for o in outcomes):
-                sync.record_snapshot(spark, store, folder, options.run_now())
+            outcomes = sync.load_folder(spark, bucket, folder, store, new_run_id(), options, sync.recorded_after(spark, store, folder))
+            if not (options.record_on_failure or sync.may_record(outcomes)):
+                failed = ", ".join(f"{o.table_name}: {o.error}" for o in outcomes if o.outcome != "loaded")
+                raise SnapshotTableError(f"{folder} was not loaded: {failed}")
+            sync.record_snapshot(spark, store, folder, options.run_now())
 
     return handle
 
@@ -75,8 +76,9 @@ def start_sync_each_snapshot(
 ) -> StreamingQuery:
     """Load every completed folder not yet in the ledger as its marker arrives; no purge.
 
-    Replays after a failure are harmless: a folder is skipped once the ledger has it, and each
-    table publish is all or nothing.
+    A folder that arrives after a newer one leaves the newer one's values alone. If a table can't be read, the
+    query fails, and a restart tries the folder again; a table with bad keys is left out for its folder.
+    Replays are harmless: a folder is skipped once the ledger has it, and each table publish is all or nothing.
     """
     options = options or sync.SyncOptions()
     writer = (

@@ -8,6 +8,8 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from snapline.plans import sync
 from snapline.sinks.jdbc_store import JdbcWarehouse
@@ -59,6 +61,35 @@ def test_stream_upsert_equals_batch_upsert(spark, workdir):
     assert got == [("price_1", "prod_a"), ("price_2", None), ("price_3", "prod_c")]
 
 
+def test_a_folder_that_arrives_late_keeps_newer_values(spark, workdir):
+    bucket, source = os.path.join(workdir, "bucket"), os.path.join(workdir, "src")
+    store = ParquetWarehouse(os.path.join(workdir, "wh"), buckets=2)
+    options = sync.SyncOptions(today=T.date(), now=T, purge=False)
+    for i, (folder, name) in enumerate([("2024013018", " new"), ("2024013006", " old")]):
+        delivery(bucket, folder, basic_tables(name))
+        feed(source, i, [(f"{folder}/livemode/coreapi_SUCCESS", 0, T)])
+        run(stream_snaps.start_sync_each_snapshot(stream_snaps.read_object_stream(spark, source), bucket, store, os.path.join(workdir, "ckpt"), options))
+    assert [r["name"] for r in store.read(spark, spec_for("products")).collect()] == ["Plan new"]
+    assert store.read_ledger(spark).count() == 2
+
+
+def test_a_folder_that_could_not_be_read_is_tried_again(spark, workdir):
+    bucket, source = os.path.join(workdir, "bucket"), os.path.join(workdir, "src")
+    store = ParquetWarehouse(os.path.join(workdir, "wh"), buckets=2)
+    tables = basic_tables()
+    prices = tables.pop("prices")
+    delivery(bucket, "2024013006", tables)
+    feed(source, 0, [("2024013006/livemode/coreapi_SUCCESS", 0, T)])
+    start = lambda: stream_snaps.start_sync_each_snapshot(
+        stream_snaps.read_object_stream(spark, source), bucket, store, os.path.join(workdir, "ckpt"), sync.SyncOptions(today=T.date(), now=T, purge=False))
+    with pytest.raises(StreamingQueryException, match="prices"):
+        start().awaitTermination()
+    assert store.read_ledger(spark).count() == 0
+    delivery(bucket, "2024013006", {"prices": prices})
+    run(start())
+    assert store.read_ledger(spark).count() == 1 and store.read(spark, spec_for("prices")).count() == 1
+
+
 def test_hourly_volume_counts_old_rows(spark, workdir):
     schema = "id string, status string, amount bigint, created timestamp_ntz"
     rows = [

@@ -29,9 +29,10 @@ def catalog_columns(descriptions: DataFrame, database: str | None = None) -> Dat
 def export_catalog_csv(columns: DataFrame, path: str) -> None:
     """Write ``Table, Column Name, Column Type, Comment`` as standard CSV (quotes doubled, CRLF).
 
-    Output is range-partitioned by table and position, so part files concatenate in order.
+    The folder holds one file with one header, its rows ordered by table and position. A catalog has few rows for a
+    cluster; one task sorts them, on disk if need be.
     """
-    out = columns.orderBy("table_name", "position").select(
+    out = columns.repartition(1).sortWithinPartitions("table_name", "position").select(
         F.col("table_name").alias("Table"),
         F.col("column_name").alias("Column Name"),
         F.col("column_type").alias("Column Type"),
@@ -40,6 +41,7 @@ def export_catalog_csv(columns: DataFrame, path: str) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", 0)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyarrow import fs as pafs
 
 from snapline.functions.keys import LIVE_MODE
-from snapline.sources.snapshot_scan import file_footers, table_files
+from snapline.sources.snapshot_scan import INT96, file_footers, table_files
 from snapline.sources.storage import resolve
 
 
@@ -29,7 +29,7 @@ def schema_inventory(spark: SparkSession, root: str, folder: str, mode: str = LI
     files = []
     for table in delivery_tables(root, folder, mode):
         files.extend(f"{folder}/{mode}/{table}/{f}" for f in table_files(root, folder, table, mode))
-    footers = file_footers(spark, root, files).withColumn("table_name", F.split("file", "/").getItem(2))
+    footers = file_footers(spark, root, files).withColumn("table_name", F.split("file", "/").getItem(2)).replace(INT96, "timestamp", "data_type")
     totals = footers.groupBy("table_name").agg(F.countDistinct("file").alias("total_files"))
     per_column = footers.groupBy("table_name", "column_name").agg(
         F.first("data_type").alias("data_type"),

@@ -2,7 +2,7 @@
 
 The batch is the bag union of every Parquet file directly inside the table folder (not in
 subfolders such as ``_temporary/``). Before Spark reads the rows, the footer of *every* file is
-checked, in executor tasks once there are many: Spark would otherwise fill a column missing from some files with NULL,
+checked in executor tasks: Spark would otherwise fill a column missing from some files with NULL,
 and an upsert would then erase stored values. Files are grouped by footer schema and each group is
 conformed to the declared types with exact casts (a value that does not convert exactly fails the
 read) before the groups are unioned.
@@ -30,6 +30,9 @@ class SnapshotTableError(Exception):
     """A snapshot table cannot be loaded: no files, a missing column or an unconvertible value."""
 
 
+#: Type name of times in the old 96-bit form, which Spark reads as instants.
+INT96 = "timestamp (int96)"
+
 FOOTER_SCHEMA = T.StructType(
     [
         T.StructField("file", T.StringType()),
@@ -90,7 +93,7 @@ def _read_footers(root: str):
                     out["file"].append(rel)
                     out["position"].append(i + 1)
                     out["column_name"].append(field.name)
-                    out["data_type"].append("timestamp" if field.name in instants else arrow_type_name(field.type))
+                    out["data_type"].append(INT96 if field.name in instants else arrow_type_name(field.type))
                     out["num_rows"].append(meta.num_rows)
             yield pa.RecordBatch.from_pydict(
                 out,
@@ -103,32 +106,14 @@ def _read_footers(root: str):
     return run
 
 
-# Up to this many footers are read from the driver; larger tables read them in executor tasks.
-LOCAL_FOOTER_LIMIT = 64
-
-
-def file_footers(spark: SparkSession, root: str, files: list[str], local_limit: int = LOCAL_FOOTER_LIMIT) -> DataFrame:
-    """One row per (file, column) of each Parquet footer.
+def file_footers(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
+    """One row per (file, column) of each Parquet footer, read in executor tasks.
 
-    ``files`` are paths relative to ``root``; zero-row files are included. Footers are a few
-    kilobytes each, so a handful are read directly; many are read in parallel executor tasks.
+    ``files`` are paths relative to ``root``; zero-row files are included.
     """
     ship_package(spark)
-    if not files:
-        return spark.createDataFrame([], FOOTER_SCHEMA)
-    if len(files) <= local_limit:
-        return spark.createDataFrame([tuple(r.values()) for r in local_footers(root, files)], FOOTER_SCHEMA)
-    frame = spark.createDataFrame([(f,) for f in files], "file string")
-    wanted = -(-len(files) // 256)
-    if wanted > spark.sparkContext.defaultParallelism:
-        frame = frame.repartition(wanted)
-    return frame.mapInArrow(_read_footers(root), FOOTER_SCHEMA)
-
-
-def local_footers(root: str, files: list[str]) -> list[dict]:
-    """Footer rows of a few files, read directly (same rows as :func:`file_footers`)."""
-    batch = pa.RecordBatch.from_arrays([pa.array(files, pa.string())], names=["file"])
-    return pa.Table.from_batches(list(_read_footers(root)(iter([batch])))).to_pylist()
+    tasks = spark.sparkContext.defaultParallelism + len(files) // 256
+    return spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks, "file").mapInArrow(_read_footers(root), FOOTER_SCHEMA)
 
 
 def scan_snapshot_table(spark: SparkSession, root: str, folder: str, table: str, mode: str = LIVE_MODE) -> DataFrame:
@@ -168,7 +153,7 @@ def _exact_cast(column: str, source_type: str, target: T.DataType) -> Column:
         return F.when(c.isNull() | c.isin(0, 1), c == 1).otherwise(
             F.raise_error(F.concat(F.lit(f"value of {column} is not a boolean: "), c.cast("string")))
         )
-    if isinstance(target, T.TimestampNTZType) and source_type == "timestamp":
+    if isinstance(target, T.TimestampNTZType) and source_type in ("timestamp", INT96):
         # Instants become UTC wall times, whatever the session's zone.
         return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{column}`), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
     if isinstance(target, T.TimestampNTZType) and source_type == "string":
@@ -193,7 +178,17 @@ class ConformPlan:
     files: int
 
 
-def _plan(signatures: list[tuple[dict[str, str], list[str]]], spec: TableSpec) -> ConformPlan:
+def plan_conform(footers: DataFrame, spec: TableSpec) -> ConformPlan:
+    """Check that every file carries every declared column and group the files by their types.
+
+    Only the per-file (column, type) signatures of the declared columns reach the driver.
+    """
+    declared = F.col("column_name").isin(spec.columns)
+    per_file = footers.groupBy("file").agg(F.sort_array(F.collect_list(F.when(declared, F.struct("column_name", "data_type")))).alias("sig"))
+    signatures = [
+        ({e["column_name"]: e["data_type"] for e in row["sig"]}, row["files"])
+        for row in per_file.groupBy("sig").agg(F.collect_list("file").alias("files")).collect()
+    ]
     groups: list[tuple[dict[str, str], list[str]]] = []
     missing: dict[str, list[str]] = {}
     total = 0
@@ -207,34 +202,24 @@ def _plan(signatures: list[tuple[dict[str, str], list[str]]], spec: TableSpec) -
     return ConformPlan(groups, missing, total)
 
 
-def plan_conform_rows(rows: list[dict], spec: TableSpec) -> ConformPlan:
-    """:func:`plan_conform` over footer rows already on the driver."""
-    per_file: dict[str, dict[str, str]] = {}
-    for r in rows:
-        types = per_file.setdefault(r["file"], {})
-        if r["column_name"] in spec.columns:
-            types[r["column_name"]] = r["data_type"]
-    by_sig: dict[tuple, list[str]] = {}
-    for f, types in per_file.items():
-        by_sig.setdefault(tuple(sorted(types.items())), []).append(f)
-    return _plan([(dict(sig), files) for sig, files in by_sig.items()], spec)
+def _check_digits(root: str, columns: list[str]):
+    """Fails on times stored as INT96 with digits below a microsecond, which Spark would cut off."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = resolve(root)
+        for batch in batches:
+            for rel in batch.column("file").to_pylist():
+                read = lambda unit: pq.ParquetFile(f"{base}/{rel}", filesystem=filesystem, coerce_int96_timestamp_unit=unit).iter_batches(columns=columns)
+                for fine, coarse in zip(read("ns"), read("us")):
+                    for name, exact, cut in zip(columns, fine.columns, coarse.columns):
+                        micros = cut.cast(pa.int64()).drop_null().to_numpy()
+                        nanos = exact.cast(pa.int64()).drop_null().to_numpy()
+                        # Years that nanoseconds can't hold wrap around; they aren't judged.
+                        if ((nanos % 1000 != 0) & (abs(micros) < 2**63 // 1000)).any():
+                            raise SnapshotTableError(f"a value of {name} in {rel} has digits below a microsecond")
+            yield batch
 
-def plan_conform(footers: DataFrame, spec: TableSpec) -> ConformPlan:
-    """Check that every file carries every declared column and group the files by their types.
-
-    Only the per-file (column, type) signatures of the declared columns reach the driver.
-    """
-    declared = spec.columns
-    sigs = (
-        footers.where(F.col("column_name").isin(declared))
-        .groupBy("file")
-        .agg(F.sort_array(F.collect_list(F.struct("column_name", "data_type"))).alias("sig"))
-    )
-    all_files = footers.select("file").distinct()
-    per_file = all_files.join(sigs, "file", "left")
-    grouped = per_file.groupBy("sig").agg(F.collect_list("file").alias("files")).collect()
-    return _plan([({e["column_name"]: e["data_type"] for e in (row["sig"] or [])}, row["files"]) for row in grouped], spec)
+    return run
 
 
 def read_conformed(
@@ -246,10 +231,7 @@ def read_conformed(
     if not files:
         raise SnapshotTableError(f"no Parquet file in {base}")
     rel = [f"{folder}/{mode}/{table}/{f}" for f in files]
-    if len(rel) <= LOCAL_FOOTER_LIMIT:
-        plan = plan_conform_rows(local_footers(root, rel), spec)
-    else:
-        plan = plan_conform(file_footers(spark, root, rel), spec)
+    plan = plan_conform(file_footers(spark, root, rel), spec)
     if plan.missing:
         first = sorted(plan.missing)[0]
         raise SnapshotTableError(
@@ -257,6 +239,10 @@ def read_conformed(
         )
     parts = []
     for types, group_files in plan.groups:
+        instants = [f.name for f in spec.schema.fields if types[f.name] == INT96 and isinstance(f.dataType, T.TimestampNTZType)]
+        if instants:
+            listed = spark.createDataFrame([(f,) for f in group_files], "file string").repartition(len(group_files), "file")
+            listed.mapInArrow(_check_digits(root, instants), "file string").count()
         df = spark.read.parquet(*[spark_path(root, f) for f in group_files])
         parts.append(
             df.select(*[_exact_cast(f.name, types[f.name], f.dataType).alias(f.name) for f in spec.schema.fields])

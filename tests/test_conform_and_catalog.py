@@ -64,6 +64,24 @@ def test_fractional_double_amount_fails_but_whole_converts(spark, workdir):
         read_conformed(spark, workdir, "2024013007", "charges", spec_for("charges")).collect()
 
 
+def test_old_timestamps_convert_unless_digits_would_be_lost(spark, workdir):
+    spec = spec_for("charges")
+
+    def deliver(folder: str, created: list[int]) -> None:
+        columns = {"id": [f"ch_{i}" for i in range(len(created))], "status": ["s"] * len(created), "invoice_id": [None] * len(created),
+                   "created": pa.array(created, pa.timestamp("ns")), "currency": ["usd"] * len(created), "amount": [1] * len(created)}
+        os.makedirs(f"{workdir}/{folder}/livemode/charges")
+        table = pa.table(columns).set_column(2, "invoice_id", pa.array([None] * len(created), pa.string()))
+        pq.write_table(table, f"{workdir}/{folder}/livemode/charges/a.parquet", use_deprecated_int96_timestamps=True)
+
+    deliver("2024013006", [1_000, 1_700_000_000_123_456_000, None])
+    got = sorted(r["created"] or dt.datetime.max for r in read_conformed(spark, workdir, "2024013006", "charges", spec).collect())
+    assert got == [dt.datetime(1970, 1, 1, 0, 0, 0, 1), dt.datetime(2023, 11, 14, 22, 13, 20, 123456), dt.datetime.max]
+    deliver("2024013018", [1_000, 1_700_000_000_123_456_789])
+    with pytest.raises(Exception, match="below a microsecond"):
+        read_conformed(spark, workdir, "2024013018", "charges", spec)
+
+
 def test_no_files_is_an_error(spark, workdir):
     os.makedirs(os.path.join(workdir, "2024013006/livemode/charges"))
     with pytest.raises(SnapshotTableError):
@@ -176,3 +194,16 @@ def test_instants_become_utc_wall_times_in_any_session_zone(spark, workdir, how)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got[0]["created"] == at
+
+
+def test_a_large_catalog_gives_one_file(spark, workdir):
+    columns = spark.range(600_000).selectExpr(
+        "concat('t', lpad(id % 600, 3, '0')) AS table_name", "CAST(id / 600 AS int) + 1 AS position", "concat('c', id) AS column_name", "'string' AS column_type", "'' AS comment"
+    )
+    out = os.path.join(workdir, "catalog")
+    catalog.export_catalog_csv(columns, out)
+    (name,) = [f for f in os.listdir(out) if f.endswith(".csv")]
+    with open(os.path.join(out, name), encoding="utf-8") as file:
+        lines = file.read().splitlines()
+    assert len(lines) == 600_001 and sum("Column Name" in line for line in lines) == 1
+    assert lines[1].startswith("t000,c0,") and lines[2].startswith("t000,c600,") and lines[-1].startswith("t599,c599999,")

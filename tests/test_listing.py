@@ -1,13 +1,16 @@
-"""Listing, marker probes and footer reads: the driver path and the executor path agree."""
+"""Listing, marker probes, footer reads and the purge."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from snapline.plans import retention
 from snapline.sources import listing
-from snapline.sources.snapshot_scan import file_footers, local_footers, plan_conform, plan_conform_rows
+from snapline.sources.snapshot_scan import file_footers, plan_conform
 from snapline.specs import spec_for
-from trees import CHARGES, basic_tables, delivery, write
+from trees import CHARGES, basic_tables, delivery, keys_under, write
 
 
 def test_listing_sees_hidden_empty_and_nested_files(spark, workdir):
@@ -27,23 +30,33 @@ def test_empty_or_missing_root_lists_nothing(spark, workdir):
     assert listing.probe_complete(spark, os.path.join(workdir, "absent")).count() == 0
 
 
-def test_probe_on_driver_equals_probe_in_tasks(spark, workdir):
+def test_only_live_markers_complete_a_folder(spark, workdir):
     for i, marked in enumerate([True, False, True]):
         delivery(workdir, f"202401300{i}", basic_tables(), marker=marked)
     write(workdir, "2024013009/testmode/coreapi_SUCCESS")
-    local = sorted(r["folder"] for r in listing.probe_complete(spark, workdir).collect())
-    remote = sorted(r["folder"] for r in listing.probe_complete(spark, workdir, local_limit=0).collect())
-    assert local == remote == ["2024013000", "2024013002"]
+    assert sorted(r["folder"] for r in listing.probe_complete(spark, workdir).collect()) == ["2024013000", "2024013002"]
 
 
-def test_footer_paths_agree(spark, workdir):
+def test_footers_of_every_file_are_read(spark, workdir):
     delivery(workdir, "2024013006", basic_tables())
     write(workdir, "2024013006/livemode/charges/part-1.parquet", [], CHARGES)
-    files = ["2024013006/livemode/charges/part-0.parquet", "2024013006/livemode/charges/part-1.parquet"]
-    remote = file_footers(spark, workdir, files, local_limit=0)
-    local = local_footers(workdir, files)
-    assert sorted(tuple(r) for r in remote.collect()) == sorted(tuple(r.values()) for r in local)
-    spec = spec_for("charges")
-    a, b = plan_conform(remote, spec), plan_conform_rows(local, spec)
-    assert sorted((sorted(t.items()), f) for t, f in a.groups) == sorted((sorted(t.items()), f) for t, f in b.groups)
-    assert a.missing == b.missing == {} and a.files == b.files == 2
+    files = [f"2024013006/livemode/charges/part-{i}.parquet" for i in range(2)]
+    footers = file_footers(spark, workdir, files)
+    expected = [(f, i + 1, name, 2 * (f == files[0])) for f in files for i, name in enumerate(CHARGES.names)]
+    assert sorted((r["file"], r["position"], r["column_name"], r["num_rows"]) for r in footers.collect()) == sorted(expected)
+    plan = plan_conform(footers, spec_for("charges"))
+    assert [(len(types), found) for types, found in plan.groups] == [(6, files)] and plan.missing == {} and plan.files == 2
+    lacking = plan_conform(footers.where("column_name <> 'currency' OR file LIKE '%1.parquet'"), spec_for("charges"))
+    assert lacking.missing == {files[0]: ["currency"]}
+
+
+def test_one_large_folder_is_listed_and_purged_by_several_tasks(spark, workdir):
+    keys = [f"2024012906/livemode/t{t}/deep/part-{i}" for t in range(30) for i in range(5)]
+    for key in [*keys, "2024013006/livemode/coreapi_SUCCESS"]:
+        write(workdir, key)
+    listed = listing.list_objects(spark, workdir, ["2024012906"])
+    assert sorted(r["object_key"] for r in listed.collect()) == sorted(keys)
+    assert listed.select(F.spark_partition_id()).distinct().count() > 1
+    assert retention.purge_snapshots(spark, workdir, "2024-01-30").count() == len(keys)
+    assert keys_under(workdir) == ["2024013006/livemode/coreapi_SUCCESS"]
+    assert retention.purge_snapshots(spark, workdir, "2024-01-30").count() == 0

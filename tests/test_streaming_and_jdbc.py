@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from snapline.plans import sync
 from snapline.sinks.jdbc_store import JdbcWarehouse
@@ -128,6 +129,18 @@ def test_sync_into_derby(spark, workdir):
     assert sync.sync_latest_snapshot(spark, bucket, store, options).status == "already_processed"
 
 
+def test_a_database_target_is_read_by_key_ranges(spark):
+    store = JdbcWarehouse(f"jdbc:derby:memory:k{uuid.uuid4().hex[:8]};create=true", rows_per_read=10)
+    spec = spec_for("products")
+    store.create_tables(spark, [spec])
+    assert store.read(spark, spec).count() == 0
+    keys = [f"{c}{i}" for c in ("it's ", "Z", "é", "a") for i in range(12)]
+    store.append(spark.createDataFrame([(k, "x") for k in keys], spec.schema), "products")
+    targets = store.read(spark, spec)
+    assert sorted(r["id"] for r in targets.collect()) == sorted(keys)
+    assert targets.select(F.spark_partition_id()).distinct().count() == len(store.key_ranges(spark, spec)) == 5
+
+
 def test_database_set_up_can_be_repeated_and_runs_stage_apart(spark):
     store = JdbcWarehouse(f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true")
     spec = spec_for("products")

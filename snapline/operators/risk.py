@@ -71,9 +71,10 @@ def held_out(id_col: str = "id") -> F.Column:
 def train_and_score(features: DataFrame) -> DataFrame:
     """Fit on labelled customers outside the held-out set; score labelled held-out customers.
 
+    The features are checkpointed once, as every step of the fit reads them.
     Returns ``(customer_id, score)`` with score = P(delinquent) in [0, 1].
     """
-    labelled = features.where(F.col("delinquent").isNotNull()).withColumn("label", F.col("delinquent").cast("double"))
+    labelled = features.where(F.col("delinquent").isNotNull()).withColumn("label", F.col("delinquent").cast("double")).checkpoint()
     train = labelled.where(~held_out())
     test = labelled.where(held_out())
     pipeline = Pipeline(

@@ -228,9 +228,9 @@ SELECT list_sort(list(id)) AS product_ids, count(*) AS products FROM k GROUP BY
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct paying customers per day (HLL sketches, bounded memory)."""
+    """Estimated distinct paying customers per day (HLL sketches, bounded memory); charges without a time have no day."""
     (charges,) = _latest(spark, tables_dir, "charges")
-    daily = sketches.approx_distinct_by(charges.withColumn("day", F.to_date("created")), "day", "customer_id")
+    daily = sketches.approx_distinct_by(charges.where("created IS NOT NULL").withColumn("day", F.to_date("created")), "day", "customer_id")
     return daily.select("day", F.col("estimate").cast("bigint").alias("customers"))
 
 
@@ -262,5 +262,6 @@ def audit_sample_charges(spark: SparkSession, tables_dir: str, fraction: float =
 
 def delinquency_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of held-out customers from a model trained on the other customers' labels."""
+    checkpoint_dir(spark)
     customers, charges = _latest(spark, tables_dir, "customers", "charges")
     return risk.train_and_score(risk.customer_features(customers, charges))

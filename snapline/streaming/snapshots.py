@@ -56,7 +56,8 @@ def _sync_batch(bucket: str, store: Warehouse, options: sync.SyncOptions):
         for folder in [r["folder"] for r in batch.orderBy("folder").select("folder").collect()]:
             if sync.is_recorded(spark, store, folder):
                 continue  # a replayed micro-batch or an already loaded folder: nothing to do
-            outcomes = sync.load_folder(spark, bucket, folder, store, new_run_id(), options, sync.recorded_after(spark, store, folder))
+            newer = sync.carried_later(spark, bucket, options, sync.recorded_after(spark, store, folder))
+            outcomes = sync.load_folder(spark, bucket, folder, store, new_run_id(), options, newer)
             if not (options.record_on_failure or sync.may_record(outcomes)):
                 failed = ", ".join(f"{o.table_name}: {o.error}" for o in outcomes if o.outcome != "loaded")
                 raise SnapshotTableError(f"{folder} was not loaded: {failed}")

@@ -4,44 +4,35 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from snapline.llm.scratch import saved
 
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MODULUS = (1 << 61) - 1
 
 
-@dataclass
-class Items:
-    """A block of benchmark items as word numbers, with every run of ``least`` words that they hold."""
-
-    least: int
-    words: dict[str, int] = field(default_factory=dict)
-    items: dict[int, list[int]] = field(default_factory=dict)
-    seeds: dict[int, set[int]] = field(default_factory=lambda: defaultdict(set))
+def word_numbers(text: str | None) -> np.ndarray:
+    """A hash of each word: a run of letters and digits, in lower case."""
+    words = _WORD.findall((text or "").lower())
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
-    def add(self, item_id: int, text: str) -> None:
-        numbers = [self.words.setdefault(w, len(self.words) + 1) for w in _WORD.findall(text.lower())]
-        if len(numbers) >= self.least:
-            self.items[item_id] = numbers
-            for seed in self.runs(np.array(numbers, np.uint64)).tolist():
-                self.seeds[seed].add(item_id)
 
-    def runs(self, numbers: np.ndarray) -> np.ndarray:
-        """A hash of each run of ``least`` numbers; 0 where a word occurs in no item."""
-        count = max(len(numbers) - self.least + 1, 0)
-        hashes, known = np.zeros(count, np.uint64), np.ones(count, bool)
-        for place in range(self.least):
-            part = numbers[place : place + count]
-            hashes = hashes * _BASE + part
-            known &= part > 0
-        return np.where(known, hashes | np.uint64(1), np.uint64(0))
+def seeds(numbers: np.ndarray, least: int) -> np.ndarray:
+    """A hash of each run of ``least`` words."""
+    count = max(len(numbers) - least + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for place in range(least):
+        hashes = hashes * _BASE + numbers[place : place + count]
+    return hashes.view(np.int64)
 
 
 def _running_hashes(numbers: list[int], starts: list[int], length: int) -> dict[int, int]:
@@ -90,49 +81,46 @@ def tiles(item: list[int], text: list[int], least: int, near: list[int] | None =
         length = max(length // 2, least)
 
 
-def leaks(items: Items, text: str, coverage: float) -> list[dict]:
-    """Items of which the text holds at least the given share of words, in tiles."""
-    if not items.items:
-        return []
-    numbers = [items.words.get(w, 0) for w in _WORD.findall(text.lower())]
-    places = defaultdict(list)
-    runs = items.runs(np.array(numbers, np.uint64))
-    for at in np.flatnonzero(runs).tolist():
-        for item_id in items.seeds.get(int(runs[at]), ()):
-            places[item_id].append(at)
-    found = []
-    for item_id, near in places.items():
-        item = items.items[item_id]
-        if len(near) * items.least >= coverage * len(item):
-            covered = sum(size for _, _, size in tiles(item, numbers, items.least, near)) / len(item)
-            if covered >= coverage:
-                found.append({"item_id": item_id, "coverage": covered})
-    return sorted(found, key=lambda leak: leak["item_id"])
-
-
-def leaks_column(benchmark: DataFrame, text: str = "text", least: int = 5, coverage: float = 0.8, block_bytes: int = 8 << 20) -> Column:
-    """``array<struct<item_id, coverage>>``: the items of ``benchmark`` that a text column contains.
-
-    Words are runs of letters and digits in lower case. A document holds an item when runs of at
-    least ``least`` words, in any order, cover ``coverage`` of it. The items are sent to the executors
-    in blocks of about ``block_bytes``, as many as the benchmark needs, and each text is compared
-    with every block. Items with fewer than ``least`` words, and NULL texts, match nothing.
-    """
-    spark = benchmark.sparkSession
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
-    blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
+def coverage(item: str, text: str, least: int) -> float:
+    """Share of an item's words that lie in tiles of at least ``least`` words which a text has too."""
+    numbers, words = word_numbers(text), word_numbers(item)
+    near = np.flatnonzero(np.isin(seeds(numbers, least), seeds(words, least)))
+    if not len(near):
+        return 0.0
+    return sum(size for _, _, size in tiles(words.tolist(), numbers.tolist(), least, near.tolist())) / len(words)
 
-    def against(block: int) -> Column:
-        content = Items(least)
-        for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toLocalIterator():
-            content.add(row["item_id"], row["text"])
-        sent = spark.sparkContext.broadcast(content)
 
-        def batch(texts: pa.Array) -> pa.Array:
-            return pa.array([leaks(sent.value, t.as_py() or "", coverage) for t in texts], kind)
+def leaks(texts: DataFrame, benchmark: DataFrame, key: str, least: int = 5, share: float = 0.8) -> DataFrame:
+    """``(key, item_id, coverage)``: the items of ``benchmark`` that each of ``texts`` contains. ``key`` must be unique.
 
-        return F.arrow_udf(batch, "array<struct<item_id: long, coverage: double>>")(text)
-
-    return F.concat(*[against(block) for block in range(blocks)])
+    A text holds an item when runs of at least ``least`` words, in any order, cover ``share`` of it. Texts and items
+    meet where they share such a run, a seed; pairs with enough of them are then tiled. The items' seeds are a written
+    table, so Spark sends them to every task while they are few, and else deals both sides out by seed. Items
+    with fewer than ``least`` words say too little to match, and NULL texts and items without an id match nothing.
+    """
 
+    def of_texts(column: pa.Array) -> pa.Array:
+        found = [seeds(word_numbers(text.as_py()), least) for text in column]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int64)])))
+
+    seed = F.explode(F.arrow_udf(of_texts, "array<long>")("text")).alias("seed")
+    words = F.arrow_udf(lambda column: pa.array([len(word_numbers(text.as_py())) for text in column], pa.int64()), "long")("text").alias("words")
+    given = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
+    items = saved(given.select(F.monotonically_increasing_id().alias("item"), "item_id", F.col("text").alias("item_text"), words), "items")
+    of_items = saved(items.select("item", F.col("item_text").alias("text")).select("item", seed).distinct(), "item-seeds")
+    shared = texts.select(key, seed).join(of_items, "seed").groupBy(key, "item").agg(F.count(F.lit(1)).alias("seeds"))
+    close = shared.join(items, "item").where(F.col("seeds") * least >= share * F.col("words"))
+    candidates = saved(close.groupBy(key).agg(F.collect_list(F.struct("item_id", "item_text")).alias("items")), "leak-candidates")
+
+    def compare(column: pa.Array, against: pa.Array) -> pa.Array:
+        found = []
+        for text, own in zip(column, against.to_pylist()):
+            covered = [(i["item_id"], coverage(i["item_text"], text.as_py(), least)) for i in own]
+            found.append([{"item_id": item, "coverage": part} for item, part in covered if part >= share])
+        return pa.array(found, pa.list_(pa.struct([("item_id", items_kind), ("coverage", pa.float64())])))
+
+    items_kind = to_arrow_type(benchmark.schema["item_id"].dataType)
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    tiled = F.arrow_udf(compare, f"array<struct<item_id: {kind}, coverage: double>>")
+    return texts.select(key, "text").join(candidates, key).select(key, F.explode(tiled("text", "items")).alias("leak")).select(key, "leak.*")

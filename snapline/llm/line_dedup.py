@@ -90,10 +90,10 @@ def without_shared_lines(docs: DataFrame, telling_words: int = 5) -> DataFrame:
     and neither do rows that repeat a whole row, id included.
     """
     repeats = shared_lines(docs, telling_words)
-    joined = docs.withColumn("_content", F.xxhash64("text")).join(
-        repeats.toDF("_id", "_of", "_repeats"), (F.col("doc_id") == F.col("_id")) & (F.col("_content") == F.col("_of")), "left"
-    )
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.get("_repeats", place))
-    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.size(F.filter("_repeats", lambda repeated: repeated)), F.lit(0))
-    return joined.withColumns({"text": text, "lines_removed": removed}).drop("_content", "_id", "_of", "_repeats")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("hash"))
+    joined = rows.join(repeats, (F.col("doc") == F.col("id")) & (F.col("hash") == F.col("content")), "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, place: ~F.get("repeats", place))
+    text = F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.coalesce(F.size(F.filter("repeats", lambda repeated: repeated)), F.lit(0))
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"]
+    return joined.select(*columns, removed.alias("lines_removed"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from snapline.llm.scratch import saved
 
@@ -36,6 +38,22 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space so long that the fast encoder, which tries every end of a run, might give up.
+_LONG_RUN = re.compile(r"\s{100000}")
+
+
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """A function from texts to token ids. Texts with very long white space take the vocabulary file's own, slower library."""
+    fast = load_tokenizer(path)
+
+    def encode(text: str) -> list[int]:
+        if _LONG_RUN.search(text):
+            return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``length`` tokens: ``(doc_id, start, length, ids, doc_tokens)``.
 
@@ -45,11 +63,11 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_col:
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(tokenizer)
+        encode = load_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 rows += [(doc, at, min(length, len(ids) - at), ids[at : at + length].tobytes(), len(ids)) for at in range(0, len(ids), length)]
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (batch.schema.types[0], pa.int64(), pa.int64(), pa.binary(), pa.int64()))], ["doc_id", "start", "length", "ids", "doc_tokens"])

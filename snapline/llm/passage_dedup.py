@@ -21,6 +21,9 @@ RUN = 64
 #: Texts are worked on in pieces of this size, so that the arrays stay in the processor's cache.
 PIECE = 1 << 18
 
+#: Bytes of text whose suffixes are sorted together, on average. Larger corpora have more groups, not larger ones.
+BUCKET_BYTES = 16 << 20
+
 _FOUND = "id long, part int, bucket int, run long, settled boolean"
 _Columns = dict[str, np.ndarray]
 
@@ -228,7 +231,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "
     if not 24 <= length <= DIGIT + RUN - 1:
         raise ValueError("length must be between 24 and 79 bytes")
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col)).cast("bigint"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
     given = docs.select(F.col(id_col).alias("given"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = given.select(F.coalesce(F.col("given").cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("part"), "text", "given")
     regions = texts.select("id", "part", "text").mapInArrow(_send_regions(length, buckets), "bucket int, packed binary")

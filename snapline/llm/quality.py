@@ -84,8 +84,10 @@ def train(texts: DataFrame) -> np.ndarray:
     return -np.log2(np.maximum(kneser_ney(counts), 1e-12)).astype(np.float32)
 
 
-def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, prior_bytes: int = 300) -> DataFrame:
-    """``(doc_id, lang, perplexity, limit, keep)`` for each row of ``docs``.
+def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, prior_bytes: int = 300, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, lang, perplexity, limit, keep)`` for each row of ``docs``, with its ``carried`` columns.
+
+    Labels go by ``doc_id``, and count for each row with that id; rows without one are judged like others.
 
     The model is trained on the whole text of every document that ``labels`` call good and not
     toxic. A document is kept while its perplexity is at most the given quantile of those in its
@@ -102,17 +104,17 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, prior_b
         return pa.array([float(model.value[ngrams((t.as_py() or "").encode())].sum(dtype=np.float64)) for t in texts], pa.float64())
 
     text = F.coalesce("text", F.lit(""))
-    costs = saved(docs.select("doc_id", "lang", F.octet_length(text).alias("bytes"), F.arrow_udf(bits, "double")("text").alias("bits")), "text-costs")
+    costs = saved(docs.select("doc_id", "lang", *carried, F.octet_length(text).alias("bytes"), F.arrow_udf(bits, "double")("text").alias("bits")), "text-costs")
     good = costs.join(trusted, "doc_id", "left_semi")
     rate = (F.sum("bits") / F.greatest(F.sum("bytes"), F.lit(1))).alias("rate")
     overall = good.agg(F.coalesce(rate, F.lit(0.0)).alias("any_rate"))
     rates = good.groupBy(F.col("lang").alias("of")).agg(rate)
     score = (F.col("bits") + prior_bytes * F.coalesce("rate", "any_rate")) / (F.col("bytes") + prior_bytes)
-    scored = costs.crossJoin(F.broadcast(overall)).join(rates, F.col("lang").eqNullSafe(F.col("of")), "left").select("doc_id", "lang", score.alias("score"))
+    scored = costs.crossJoin(F.broadcast(overall)).join(rates, F.col("lang").eqNullSafe(F.col("of")), "left").select("doc_id", "lang", *carried, score.alias("score"))
     reference = scored.join(trusted, "doc_id", "left_semi")
     limit = F.percentile_approx("score", quantile, 10_000)
     limits = reference.groupBy(F.col("lang").alias("of")).agg(limit.alias("limit"))
     whole = reference.agg(limit.alias("any_limit"))
     judged = scored.crossJoin(F.broadcast(whole)).join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
     highest = F.coalesce("limit", "any_limit", F.lit(float("inf")))
-    return judged.select("doc_id", "lang", F.pow(F.lit(2.0), "score").alias("perplexity"), F.pow(F.lit(2.0), highest).alias("limit"), (F.col("score") <= highest).alias("keep"))
+    return judged.select("doc_id", "lang", *carried, F.pow(F.lit(2.0), "score").alias("perplexity"), F.pow(F.lit(2.0), highest).alias("limit"), (F.col("score") <= highest).alias("keep"))

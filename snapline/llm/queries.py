@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from snapline.llm import chat_format, decontaminate, exact_dedup, line_dedup, packing, page_text, passage_dedup, quality, secret_scan, simhash_dedup, turn_repair, warc, whitening
 from snapline.llm.arrow_rows import by_rows
-from snapline.llm.scratch import scratch_path
+from snapline.llm.scratch import numbered, scratch_path
 from snapline.session import checkpoint_dir
 
 
@@ -92,8 +92,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of each item that they cover."""
     documents, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
-    found = documents.select("doc_id", F.explode(decontaminate.leaks_column(benchmark)).alias("leak"))
-    return found.select("doc_id", "leak.item_id", "leak.coverage")
+    rows = numbered(documents.select("doc_id", "text"))
+    found = decontaminate.leaks(rows.select("number", "row.text"), benchmark, "number")
+    return rows.select("number", "row.doc_id").join(found, "number").select("doc_id", "item_id", "coverage")
 
 
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

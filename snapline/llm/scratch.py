@@ -6,6 +6,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapline.session import checkpoint_dir
 
@@ -22,6 +23,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``(row, number)``: each row of ``df`` with a number that no other has, the same whenever it is read."""
+    return saved(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+
+
 @contextmanager
 def settings(spark: SparkSession, **values: str):
     """Session settings for the time of a block; dots are written as double underscores."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: bigint, kind: string, end: bigint>>"
@@ -34,38 +34,37 @@ RULES = (
 )
 
 
-def _no_spans() -> Column:
-    return F.from_json(F.lit("[]"), "array<struct<start: bigint, order: int, end: bigint>>")
-
-
-def _found(text: Column, rule: Rule, order: int) -> Column:
-    """Spans of one rule in a text: the lengths of the matches and of what lies between them give the positions."""
-    between = F.transform(F.split(text, rule.pattern, -1), F.length)
+def _pieces(text: Column, rule: Rule, order: int) -> Column:
+    """The matches of one rule in a text, each with the length of what lies before it."""
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     value = lambda match: F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-    pieces = F.arrays_zip(between.alias("gap"), F.transform(matches, lambda m: F.struct(F.length(m).alias("length"), (F.length(value(m)) >= rule.characters).alias("long"))).alias("match"))
-
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + F.coalesce(piece["match"]["length"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(piece["match"]["long"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), _no_spans().alias("spans"))
-    spans = F.aggregate(pieces, start, add, lambda state: state["spans"])
+    lengths = F.transform(matches, lambda m: F.struct(F.length(m).alias("length"), (F.length(value(m)) >= rule.characters).alias("long")))
+    found = F.filter(F.arrays_zip(gaps.alias("gap"), lengths.alias("match")), lambda piece: piece["match"].isNotNull())
+    row = lambda piece, i: F.struct(F.lit(order).alias("order"), i.alias("place"), piece["gap"].alias("gap"), piece["match"]["length"].alias("length"), piece["match"]["long"].alias("long"))
     present = text.contains(rule.hint) if rule.hint else text.rlike(rule.pattern)
-    return F.when(present, spans).otherwise(_no_spans())
+    return F.when(present, F.transform(found, row)).otherwise(F.array().cast("array<struct<order: int, place: int, gap: int, length: int, long: boolean>>"))
+
 
+def find_secrets(texts: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "blob") -> DataFrame:
+    """``(key, secrets)``: all spans ``(start, kind, end)`` of each row's ``text``, in code points, end exclusive.
 
-def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """All spans ``(start, kind, end)`` in code points, end exclusive, by start and then by rule order."""
-    found = F.array_sort(F.flatten(F.array(*[_found(text, rule, i) for i, rule in enumerate(rules)])))
+    They go by start and then by rule order. ``key`` must be unique. A match starts after all the gaps and matches of
+    its rule before it, so the work grows with the number of matches. A text without any has an empty list.
+    """
+    pieces = F.flatten(F.array(*[_pieces(F.col("text"), rule, i) for i, rule in enumerate(rules)]))
+    rows = texts.select(key, F.explode_outer(pieces).alias("piece")).select(key, "piece.*")
+    before = Window.partitionBy(key, "order").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap").cast("bigint") + F.col("length")).over(before)
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
-    return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.get(kinds, s["order"]).alias("kind"), s["end"].alias("end"))).cast(SPANS)
+    placed = rows.withColumn("end", end).select(key, F.when(F.col("long"), F.struct((F.col("end") - F.col("length")).alias("start"), "order", "end")).alias("span"))
+    found = placed.groupBy(key).agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    named = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.get(kinds, s["order"]).alias("kind"), s["end"].alias("end")))
+    return found.select(key, named.cast(SPANS).alias("secrets"))
 
 
 def scan_new(spark: SparkSession, versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES, rules_version: str = "1") -> DataFrame:
-    """``versions`` with a column ``secrets``: the spans of every row's text.
+    """``versions`` with columns ``blob`` and ``secrets``: the spans of every row's text. Existing ones are replaced.
 
     ``versions`` has one row per path and historical version, its text in column ``text``. Texts are
     content-addressed by their SHA-256 (column ``blob``). The ledger at ``ledger_path`` holds the
@@ -73,14 +72,15 @@ def scan_new(spark: SparkSession, versions: DataFrame, ledger_path: str, rules:
     lacks are scanned and then added, each text once however many rows carry it. A failed run adds
     nothing; one run at a time may write to a ledger. NULL texts count as empty.
     """
-    addressed = versions.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
-    blobs = addressed.select("blob", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    addressed = versions.select(F.struct(*(c for c in versions.columns if c not in ("blob", "secrets"))).alias("row"), F.sha2(text, 256).alias("blob"))
+    blobs = versions.select(F.sha2(text, 256).alias("blob"), text.alias("text"))
     known = _ledger(spark, ledger_path, rules_version)
     if known is not None:
         blobs = blobs.join(known.select("blob"), "blob", "left_anti")
-    findings = blobs.dropDuplicates(["blob"]).select("blob", F.lit(rules_version).alias("rules_version"), find_secrets(F.col("text"), rules).alias("secrets"))
+    findings = find_secrets(blobs.dropDuplicates(["blob"]), rules).select("blob", F.lit(rules_version).alias("rules_version"), "secrets")
     findings.write.mode("append").parquet(ledger_path)
-    return addressed.join(_ledger(spark, ledger_path, rules_version), "blob")
+    return addressed.join(_ledger(spark, ledger_path, rules_version), "blob").select("row.*", "blob", "secrets")
 
 
 def _ledger(spark: SparkSession, path: str, rules_version: str) -> DataFrame | None:

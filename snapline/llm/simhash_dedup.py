@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapline.llm.scratch import saved
+from snapline.llm.scratch import numbered, saved
 from snapline.operators.components import connected_components
 
 BITS = 64
@@ -62,6 +62,11 @@ def block_masks(max_distance: int, shared: int = 3) -> list[int]:
     return [sum(chosen) for chosen in combinations(ones, shared)]
 
 
+def enough_shared(fingerprints: int, max_distance: int) -> int:
+    """How many blocks to compare at a time, at least 3, so that about 32 of evenly spread fingerprints or fewer agree on them."""
+    return next(shared for shared in count(3) if fingerprints >> BITS * shared // (max_distance + shared) <= 32 or shared >= BITS - max_distance)
+
+
 def spanning_links(values: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
     """Pairs within ``max_distance`` bits that connect all values which such pairs connect.
 
@@ -84,9 +89,10 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """``(a, b)``: links between the distinct values of column ``fingerprint``.
 
     Equal fingerprints are one value here, however many texts have it. Values meet in blocks of
-    equal masked bits, and each block returns the links that connect it, never all its pairs.
+    equal masked bits, more of them the more values there are. Each block returns the links that connect it, never all its pairs.
     """
-    masks = [m - (1 << BITS) if m >> (BITS - 1) else m for m in block_masks(max_distance)]
+    shared = enough_shared(fingerprints.select("fingerprint").distinct().count(), max_distance)
+    masks = [m - (1 << BITS) if m >> (BITS - 1) else m for m in block_masks(max_distance, shared)]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
     blocks = (
         fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(keys).alias("block"))
@@ -122,7 +128,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` with the least ``doc_id`` of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    """One row of ``docs`` for each group of near duplicates: that with the least ``doc_id``, also if ids or rows repeat.
+
+    Rows without an id stay only where a group has no other.
+    """
+    rows = numbered(docs)
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number")
+    groups = near_duplicates(rows.select(order.alias("order"), "row.text"), shingle_words, max_distance, id_col="order")
+    first = groups.where(F.col("order") == F.col("component_id")).select("order.number")
+    return rows.join(first, "number", "left_semi").select("row.*")

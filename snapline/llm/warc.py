@@ -30,6 +30,8 @@ HEADERS = {
     "payload_digest": "WARC-Payload-Digest",
     "refers_to": "WARC-Refers-To",
 }
+#: What a revisit record's header must name: its payload equals another record's.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload_bytes long, payload binary"
 _MOST_HEAD = 1 << 16
 
@@ -39,6 +41,8 @@ def encode(row: dict) -> bytes:
     payload = row["payload"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode()
     fields = [f"{name}: {' '.join(row[column].split())}" for column, name in HEADERS.items() if row[column] is not None]
+    if row["record_type"] == "revisit":
+        fields.append(f"WARC-Profile: {SAME_PAYLOAD}")
     fields += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(payload or b'')}"]
     record = "\r\n".join(["WARC/1.1", *fields, "", ""]).encode() + http + (payload or b"") + b"\r\n\r\n"
     deflate = zlib.compressobj(4, zlib.DEFLATED, -15)
@@ -229,18 +233,19 @@ def page_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Records for pages ``(page_id, url, html)``; NULL HTML is an empty payload.
 
     Of equal payloads of at least ``least_bytes`` the page with the largest id is stored as a
-    response, and the others become revisits that refer to it. Pages without an id are always stored.
+    response, and the others become revisits that refer to it. Payloads are equal if their SHA-256 is. Pages without an
+    id are always stored, each under a random record id. Dates are in UTC.
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", html.alias("html")).withColumns({"digest": F.sha1("html"), "bytes": F.octet_length("html").cast("bigint")})
-    stored = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("stored_id"))
-    urn = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
+    rows = pages.select("page_id", "url", html.alias("html")).withColumns({"digest": F.sha1("html"), "content": F.sha2("html", 256), "bytes": F.octet_length("html").cast("bigint")})
+    stored = rows.where(F.col("bytes") >= least_bytes).groupBy("content").agg(F.max("page_id").alias("stored_id"))
+    urn = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     repeated = F.coalesce((F.col("bytes") >= least_bytes) & (F.col("page_id") < F.col("stored_id")), F.lit(False))
-    return rows.join(stored, "digest", "left").select(
+    return rows.join(stored, "content", "left").select(
         F.when(repeated, "revisit").otherwise("response").alias("record_type"),
-        urn(F.col("page_id")).alias("record_id"),
+        F.coalesce(urn(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">"))).alias("record_id"),
         F.col("url").alias("target_uri"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
         F.when(repeated, urn(F.col("stored_id"))).alias("refers_to"),
         F.col("bytes").alias("payload_bytes"),

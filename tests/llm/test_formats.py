@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import random
@@ -63,6 +64,13 @@ def test_tokens_equal_those_of_the_vocabulary_file_s_own_library(tokenizer):
         assert own.encode(text, allowed_special="all") == theirs.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_encoded(tokenizer):
+    from tokenizers import Tokenizer
+
+    text = "word " + " " * 2_000_000 + "\n" * 200_000 + " end"
+    assert packing.load_encoder(tokenizer)(text) == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     rng = np.random.default_rng(4)
     for count in (0, 1, 2, 300):
@@ -109,8 +117,9 @@ def test_pages_survive_archives_and_repeated_payloads_are_stored_once(spark):
     warc.write_archives(warc.page_records(pages), path)
     got = {r["record_id"]: r for r in warc.read_archives(spark, path).collect()}
     assert len(got) == len(rows)
+    (unnamed,) = [name for name in got if name.startswith("<urn:uuid:")]
     for page_id, url, html in rows:
-        r, payload = got[f"<urn:page:{'' if page_id is None else page_id}>"], (html or "").encode()
+        r, payload = got[f"<urn:page:{page_id}>" if page_id is not None else unnamed], (html or "").encode()
         revisit = page_id == 1
         assert (r["record_type"], r["refers_to"], r["payload_bytes"]) == (("revisit", "<urn:page:2>") if revisit else ("response", None)) + (len(payload),)
         assert r["payload"] == (None if revisit else payload)
@@ -119,6 +128,31 @@ def test_pages_survive_archives_and_repeated_payloads_are_stored_once(spark):
     assert [r["record_id"] for r in kinds.collect()] == ["<urn:page:1>"]
 
 
+def test_revisits_match_a_plain_list(spark):
+    rng = random.Random(9)
+    texts = ["a" * 999, "b" * 1000, "é" * 500, "c" * 5000]
+    pages = [(i, rng.choice(texts)) for i in rng.sample(range(100), 40)]
+    records = warc.page_records(spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("http://a/"))).collect()
+    last = {text: max(i for i, t in pages if t == text) for _, text in pages}
+    expected = {i: last[text] if len(text.encode()) >= 1000 and last[text] != i else None for i, text in pages}
+    assert {r["record_id"]: r["refers_to"] for r in records} == {f"<urn:page:{i}>": f"<urn:page:{j}>" if j is not None else None for i, j in expected.items()}
+
+
+def test_dates_are_utc_and_revisits_name_their_profile(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        pages = spark.createDataFrame([(1, "u", "x" * 1000), (2, "u", "x" * 1000), (None, "u", ""), (None, "u", "")], "page_id long, url string, html string")
+        records = [r.asDict() for r in warc.page_records(pages).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    written = dt.datetime.strptime(records[0]["date"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc)
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=5)
+    assert len({r["record_id"] for r in records}) == 4
+    profiles = [b"WARC-Profile: http" in gzip.decompress(warc.encode(r)) for r in records]
+    assert profiles == [r["record_type"] == "revisit" for r in records] and sum(profiles) == 1
+
+
 def test_header_filters_skip_payloads(monkeypatch):
     row = dict.fromkeys(warc.HEADERS) | {"record_type": "response", "payload": b"x" * 5_000_000, "payload_bytes": 5_000_000}
     member = warc.encode(row)

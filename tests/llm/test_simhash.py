@@ -47,6 +47,8 @@ def test_groups_match_all_pairs(spark):
     assert len(set(label.values())) < len(label)
     kept = [r["doc_id"] for r in sh.keep_first(docs).collect()]
     assert sorted(kept) == sorted(set(label.values()))
+    alike = spark.createDataFrame([(1, "same"), (1, "same"), (1, "other words here"), (None, "same"), (None, "alone")], "doc_id long, text string").selectExpr("*", "1 AS number", "2 AS row")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in sh.keep_first(alike).collect()) == [(0, "alone"), (1, "other words here"), (1, "same")]
 
 
 def test_close_fingerprints_agree_on_a_mask():
@@ -57,6 +59,11 @@ def test_close_fingerprints_agree_on_a_mask():
         assert any(not flips & m for m in masks)
 
 
+def test_more_fingerprints_are_compared_in_longer_blocks():
+    assert [sh.enough_shared(n, 4) for n in (0, 10**6, 10**9, 10**11, 10**13)] == [3, 3, 3, 4, 7]
+    assert sh.enough_shared(2**63, 60) == 4
+
+
 def test_spanning_links_connect_tight_groups_with_few_links():
     values = np.array([i ^ j << 63 for i in range(16) for j in (0, 1)], np.uint64).view(np.int64)
     links = sh.spanning_links(values, 2)

@@ -109,14 +109,35 @@ def test_reordered_benchmark_items_are_found(spark):
     parts = item.lower().split()
     rows = [
         (1, f"before, {item}! after"), (2, " ".join(parts[6:] + ["x"] + parts[:6])), (3, " ".join(parts[:8])), (4, None), (5, ""),
-        (6, " ".join(parts[::-1])), (7, "filler " * 50_000 + item), (7, item),
+        (6, " ".join(parts[::-1])), (7, "filler " * 50_000 + item), (8, item),
     ]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for block_bytes in (8 << 20, 40):
-        leaks = decontaminate.leaks_column(benchmark, block_bytes=block_bytes)
-        found = sorted((r[0], [(leak["item_id"], leak["coverage"]) for leak in r[1]]) for r in docs.select("doc_id", leaks).collect())
-        assert [(i, leak) for i, leak in found if leak] == [(i, [(1, 1.0)]) for i in (1, 2, 7, 7)]
-    assert docs.where("doc_id = 1").select(decontaminate.leaks_column(benchmark.limit(0))).collect() == [([],)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS item", "2 AS items", "3 AS seed")
+    for threshold in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        found = decontaminate.leaks(texts, benchmark, "doc_id").collect()
+        assert sorted(map(tuple, found)) == [(i, 1, 1.0) for i in (1, 2, 7, 8)]
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert decontaminate.leaks(texts, benchmark.limit(0), "doc_id").collect() == []
+    assert decontaminate.leaks(texts.limit(0), benchmark, "doc_id").collect() == []
+
+
+def test_leaks_match_a_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    words = lambda count: rng.choices("abcdefgh", k=count)
+    items = [(i, words(rng.randint(3, 25))) for i in range(25)]
+    texts = []
+    for i in range(80):
+        parts = [words(rng.randint(0, 8))] + [item[rng.randint(0, 3) :] for _, item in rng.sample(items, 2)]
+        texts.append((i, sum(rng.sample(parts, 3), [])))
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(row)) for i, row in rows], f"{name} long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["coverage"] for r in decontaminate.leaks(table(texts, "doc_id"), table(items, "item_id"), "doc_id").collect()}
+    expected = {}
+    for doc, text in texts:
+        for item_id, item in items:
+            covered = sum(size for _, _, size in decontaminate.tiles([*map(ord, item)], [*map(ord, text)], 5)) / len(item)
+            if covered >= 0.8:
+                expected[doc, item_id] = covered
+    assert found == expected and len(found) > 20
 
 
 def test_probabilities_sum_to_one_in_every_context():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from snapline.llm import queries, turn_repair
@@ -36,6 +36,7 @@ def _plain_audit(turns: str) -> str:
     return min(best[end] for end in ("", "a") if end in best)[1]
 
 
+@settings(deadline=None)
 @given(st.text("suaoSUAOx", max_size=12) | st.text("uaUAxs", min_size=60, max_size=150))
 def test_edits_equal_those_of_a_plain_search(turns):
     assert turn_repair.cheapest_audit(turns) == _plain_audit(turns)

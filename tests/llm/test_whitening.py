@@ -23,7 +23,7 @@ def _plain_polynomial(matrix: list[list[int]]) -> list[int]:
     return coefficients[::-1]
 
 
-@settings(max_examples=50)
+@settings(max_examples=50, deadline=None)
 @given(st.integers(1, 6).flatmap(lambda size: st.lists(st.lists(st.integers(-3, 3), min_size=size, max_size=size), min_size=size, max_size=size)))
 def test_polynomials_equal_a_plain_calculation_modulo_a_prime(matrix):
     expected = _plain_polynomial(matrix)

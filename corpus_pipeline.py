@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.llm import decontaminate, line_dedup, packing, quality, simhash_dedup
-from snapline.llm.scratch import saved
+from snapline.llm.scratch import numbered, saved
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose perplexity is too high for their language."""
-    judged = quality.classify(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judged.where("NOT keep").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    texts = rows.select("number", "row.doc_id", "row.lang", "row.text")
+    judged = quality.classify(texts, spark.read.parquet(f"{sf_dir}/labels.parquet"), carried=("number",))
+    return rows.join(judged.where("NOT keep").select("number"), "number", "left_anti").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain benchmark items."""
-    leaks = decontaminate.leaks_column(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.where(F.size(leaks) == 0)
+    rows = numbered(docs)
+    leaks = decontaminate.leaks(rows.select("number", "row.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "number")
+    return rows.join(leaks.select("number").distinct(), "number", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ RUN = 64
 PIECE = 1 << 18
 
 #: Bytes of text whose suffixes are sorted together, on average. Larger corpora have more groups, not larger ones.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 
 _FOUND = "id long, part int, bucket int, run long, settled boolean"
 _Columns = dict[str, np.ndarray]

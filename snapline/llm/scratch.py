@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``(row, number)``: each row of ``df`` with a number that no other has, the same whenever it is read."""
-    return saved(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    """``(row, number)``: each row of ``df`` with a number that no other has, the same whenever it is read.
+
+    Rows read from Parquet files have one, their place there; others are written first.
+    """
+    try:
+        return df.select(F.struct("*").alias("row"), F.struct("_metadata.file_path", "_metadata.row_index").alias("number"))
+    except AnalysisException:
+        return saved(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
 
 
 @contextmanager

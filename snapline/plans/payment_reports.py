@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.operators import identity, payments, risk, sketches
+from snapline.operators import identity, payments, recognition, risk, sketches
 from snapline.plans import lake
 from snapline.plans.bucket_reports import BUCKET_CTES
 from snapline.session import checkpoint_dir, ship_package
@@ -227,6 +227,25 @@ k AS (SELECT DISTINCT lower(regexp_replace(regexp_replace(nfc_normalize(name), '
 SELECT list_sort(list(id)) AS product_ids, count(*) AS products FROM k GROUP BY name_key HAVING count(*) >= 2"""
 
 
+def revenue_recognition_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue earned per month and currency from the latest delivery's line items, and what is still deferred."""
+    (line_items,) = _latest(spark, tables_dir, "invoice_line_items")
+    return recognition.recognition_schedule(line_items)
+
+
+REVENUE_RECOGNITION_SCHEDULE_SQL = f"""WITH {BUCKET_CTES},
+i AS (SELECT currency, CAST(amount AS HUGEINT) AS amount, CAST(period_start AS DATE) AS first,
+             greatest(coalesce(date_diff('day', CAST(period_start AS DATE), CAST(period_end AS DATE)), 1), 1) AS days
+      FROM {_in_latest("invoice_line_items")} li WHERE amount IS NOT NULL AND period_start IS NOT NULL),
+m AS (SELECT *, CAST(unnest(generate_series(date_trunc('month', first), date_trunc('month', first + CAST(days - 1 AS INTEGER)), INTERVAL 1 MONTH)) AS DATE) AS month FROM i),
+k AS (SELECT *, greatest(date_diff('day', first, month), 0) AS k0,
+             least(date_diff('day', first, CAST(month + INTERVAL 1 MONTH AS DATE)), days) AS k1 FROM m)
+SELECT month, currency,
+       CAST(sum(sign(amount) * (abs(amount) * k1 // days) - sign(amount) * (abs(amount) * k0 // days)) AS BIGINT) AS recognized_amount,
+       CAST(sum(amount - sign(amount) * (abs(amount) * k1 // days)) AS BIGINT) AS deferred_amount
+FROM k GROUP BY ALL"""
+
+
 def approx_distinct_customers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct paying customers per day (HLL sketches, bounded memory); charges without a time have no day."""
     (charges,) = _latest(spark, tables_dir, "charges")

@@ -121,7 +121,7 @@ class ParquetWarehouse:
 
     def _stored(self, spark: SparkSession, spec: TableSpec, name: str) -> DataFrame:
         """One directory of a target as a bucketed table (registered in the session catalog on demand)."""
-        table = self._table_name(spec.name, name)
+        table = f"{self._table_name(spec.name, name)}_{len(spec.columns)}"  # a table that got more columns has a second entry
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{table}` ({spec.ddl()}, `{CHANGED_IN}` STRING) USING parquet "
             f"CLUSTERED BY (`{spec.key}`) SORTED BY (`{spec.key}`) INTO {_bucket_count(name)} BUCKETS "

@@ -86,7 +86,7 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of each document and whether it is good enough for its language."""
-    return quality.classify(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return quality.classify(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")).drop("number")
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

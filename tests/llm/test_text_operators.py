@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import alignment
 import numpy as np
@@ -140,11 +141,63 @@ def test_leaks_match_a_comparison_of_all_pairs(spark):
     assert found == expected and len(found) > 20
 
 
-def test_probabilities_sum_to_one_in_every_context():
-    counts = np.bincount(quality.ngrams(("the cat sat on the mat. " * 20 + "A dog did not.").encode()), minlength=quality.SYMBOLS**quality.ORDER)
-    model = quality.kneser_ney(counts)
-    assert np.allclose(model.reshape(-1, quality.SYMBOLS).sum(axis=1), 1)
-    assert (model > 0).all()
+def _kneser_ney(texts, order):
+    """Probability of an n-gram's last character by the textbook's recursion, over strings."""
+    counts = {order: Counter(t[i : i + order] for t in texts for i in range(len(t) - order + 1))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])
+    steps = {k: [0, *quality.discounts(*(max(sum(c == n for c in counts[k].values()), 1) for n in (1, 2, 3, 4)))] for k in counts}
+
+    def chance(gram):
+        if not gram:
+            return 2.0**-quality.BITS
+        k, lower = len(gram), chance(gram[1:])
+        followers = [c for g, c in counts[k].items() if g[:-1] == gram[:-1]]
+        if not followers:
+            return lower
+        seen = counts[k][gram]
+        return (seen - steps[k][min(seen, 3)] + sum(steps[k][min(c, 3)] for c in followers) * lower) / sum(followers)
+
+    return chance
+
+
+def test_probabilities_match_the_recursion_over_strings(spark):
+    rng = random.Random(4)
+    trained, asked = [_words(rng, 30) for _ in range(5)], [_words(rng, 20), "日本 \U0001f600 zz", ""]
+    start = "\n" * (quality.ORDER - 1)
+    found, often = quality.tally(trained)
+    seen = dict(zip(found.tolist(), often.tolist()))
+    strings = {int(code): (start + t.lower())[i : i + quality.ORDER] for t in trained + asked for i, code in enumerate(quality.ngrams(quality.symbols(t)))}
+    chance = _kneser_ney([start + t.lower() for t in trained], quality.ORDER)
+    result = quality.kneser_ney(spark.createDataFrame([(g, seen.get(g, 0)) for g in strings], "gram long, seen long")).collect()
+    assert len(result) == len(strings)
+    assert np.allclose([r["chance"] for r in result], [chance(strings[r["gram"]]) for r in result], rtol=1e-9)
+
+
+def test_tally_counts_across_slices(monkeypatch):
+    rng = random.Random(6)
+    texts = ["", "a", *(_words(rng, 20) for _ in range(40))]
+    whole = quality.tally(texts)
+    monkeypatch.setattr(quality, "SLICE", 100)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, quality.tally(texts)))
+    assert whole[1][whole[0] < quality.HEAD].sum() == sum(map(len, texts))
+
+
+def test_word_heads_are_first_letters():
+    code = lambda word: quality.HEAD + sum(ord(c) << quality.BITS * (quality.ORDER - 1 - i) for i, c in enumerate(word))
+    assert quality.heads(quality.symbols("An élégante, x1 (if) the")).tolist() == [code(w) for w in ("an", "élég" + "a", "x", "if", "the")]
+
+
+def test_classifier_finds_held_out_toxic_texts_and_keeps_the_rest(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices(("th", "er", "on", "an", "re"), k=rng.randint(1, 4))) for _ in range(400)]
+    bad = ["blurgh", "snorfle", "grobnik", "vexling"]  # made-up insults for the test
+    rows = [(i, " ".join(rng.choices(vocabulary, k=150) + (rng.choices(bad, k=12) if i % 8 == 0 else [])), "en") for i in range(800)]
+    labels = [(i, 1, int(i % 8 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.classify(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).where("doc_id >= 400").collect()
+    assert not any(r["keep"] for r in judged if r["doc_id"] % 8 == 0)
+    assert sum(not r["keep"] for r in judged if r["doc_id"] % 8) <= 0.03 * len(judged)
 
 
 def test_classifier_rejects_junk_and_keeps_clean_held_out_text(spark):

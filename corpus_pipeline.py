@@ -16,10 +16,10 @@ from snapline.llm.scratch import numbered, saved
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose perplexity is too high for their language."""
+    """Drops documents whose perplexity or toxicity is too high for their language."""
     rows = numbered(docs)
     texts = rows.select("number", "row.doc_id", "row.lang", "row.text")
-    judged = quality.classify(texts, spark.read.parquet(f"{sf_dir}/labels.parquet"), carried=("number",))
+    judged = quality.classify(texts, spark.read.parquet(f"{sf_dir}/labels.parquet"), number="number")
     return rows.join(judged.where("NOT keep").select("number"), "number", "left_anti").select("row.*")
 
 

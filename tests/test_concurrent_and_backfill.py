@@ -62,6 +62,25 @@ def test_backfill_does_not_record_a_delivery_that_could_not_be_read(spark, workd
     assert [r["folder_name"] for r in store.read_ledger(spark).collect()] == ["2024012918"]
 
 
+def test_newer_deliveries_are_read_with_the_same_jobs_however_many_there_are(spark, workdir):
+    folders = tuple(f"20240129{hour:02d}" for hour in range(12))
+    for folder in folders:
+        tables = basic_tables()
+        tables["products"].append({"id": f"prod_{folder}", "name": "Only here", "active": True})
+        delivery(workdir, folder, tables)
+    twice = basic_tables()
+    twice["products"] *= 2
+    delivery(workdir, "2024012923", twice)
+    jobs = []
+    for some in (folders[:2], (*folders, "2024012923")):
+        spark.sparkContext.setJobGroup(f"{workdir}-{len(some)}", "carriers")
+        carriers = {r["id"]: r["carried_by"] for r in sync.newest_carriers(spark, workdir, "products", "livemode", some).collect()}
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{workdir}-{len(some)}")))
+        own = {f"prod_{f}": f for f in some if f in folders}
+        assert carriers == own | {"prod_1": max(own.values())}
+    assert jobs[1] <= jobs[0] + 1
+
+
 def test_every_stratum_is_sampled_at_its_share(spark):
     rows = spark.range(12_345).select(F.col("id"), F.when(F.col("id") < 100, "rare").when(F.col("id") < 350, None).otherwise("common").alias("status"))
     samples = []
